@@ -49,6 +49,8 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return v.item()

@@ -7,7 +7,7 @@ import pytest
 
 from tests.oracle import assert_matches
 from vitrine import jobs
-from vitrine.plans import gold_sql, silver_sql
+from vitrine.plans import dashboard_sql, gold_sql, silver_sql
 
 CASES = {
     "customer_keys": (jobs.customer_keys, silver_sql.CUSTOMER_KEYS_SQL),
@@ -45,6 +45,36 @@ CASES = {
     ),
 }
 
+DASHBOARD = [
+    "logistics_kpis",
+    "logistics_by_state",
+    "delay_distribution",
+    "worst_routes",
+    "nps_summary",
+    "nps_by_month",
+    "score_by_category",
+    "score_by_seller",
+    "score_by_sentiment",
+    "score_by_delay_bucket",
+    "delay_score_correlation",
+    "executive_kpis",
+    "gmv_trend",
+    "sales_by_state",
+    "sales_by_category",
+    "top_categories_by_gmv",
+    "top_states_by_gmv",
+    "tier_summary",
+    "seller_ranking",
+    "repeat_customers_by_state",
+    "dim_calendar",
+    "daily_sales_calendar",
+]
+for _name in DASHBOARD:
+    CASES[_name] = (getattr(jobs, _name), getattr(dashboard_sql, _name.upper() + "_SQL"))
+
+# Too few deliveries per route at the smallest scale to pass the minimum.
+MAY_BE_EMPTY = {("worst_routes", "sf0.001")}
+
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -52,4 +82,4 @@ def test_query_matches_reference_sql(spark, data_root, name, folder):
     run, sql = CASES[name]
     src = data_root / folder
     n = assert_matches(run(spark, str(src)), sql, src)
-    assert n > 0
+    assert n > 0 or (name, folder) in MAY_BE_EMPTY

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import rollups
-from vitrine.plans import gold, silver
+from vitrine.plans import dashboard, gold, silver
 from vitrine.session import apply_recommended_conf, warehouse_root
 from vitrine.sources.layers import LayerStore
 from vitrine.sources.tables import SourceTables
@@ -265,3 +265,153 @@ def mart_seller_performance_as_written(spark: SparkSession, source_dir: str) ->
         src.order_reviews,
         silver.dim_sellers(src.sellers),
     )
+
+
+# --------------------------------------------------------------- dashboards
+
+
+def _delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart_delivery(_sources(spark, source_dir))
+
+
+def _satisfaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart_satisfaction(_sources(spark, source_dir))
+
+
+def _performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart_seller_performance(_sources(spark, source_dir))
+
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _sales_lines(_sources(spark, source_dir))
+
+
+def logistics_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overall lead time, delay and on-time rate of valid deliveries."""
+    return dashboard.logistics_kpis(_delivery(spark, source_dir))
+
+
+def logistics_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lead time, delay and on-time rate per customer state."""
+    return dashboard.logistics_by_state(_delivery(spark, source_dir))
+
+
+def delay_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries and share per delay bucket."""
+    return dashboard.delay_distribution(_delivery(spark, source_dir))
+
+
+def worst_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten routes with the lowest on-time rate among routes with 30+ deliveries."""
+    return dashboard.worst_routes(_delivery(spark, source_dir))
+
+
+def delivery_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery time per state."""
+    return dashboard.delivery_time_quantiles(_delivery(spark, source_dir))
+
+
+def nps_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NPS with class counts over all reviews."""
+    return dashboard.nps_summary(_satisfaction(spark, source_dir))
+
+
+def nps_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NPS with class counts per purchase month."""
+    return dashboard.nps_by_month(_satisfaction(spark, source_dir))
+
+
+def score_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review count, mean score and NPS per main category."""
+    return dashboard.score_by_category(_satisfaction(spark, source_dir))
+
+
+def score_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review count, mean score and detractor share per main seller."""
+    return dashboard.score_by_seller(_satisfaction(spark, source_dir))
+
+
+def score_by_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review count, mean score, comment share and response time per sentiment."""
+    src = _sources(spark, source_dir)
+    return dashboard.score_by_sentiment(silver.fact_reviews(src.order_reviews))
+
+
+def score_by_delay_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review count, mean score and NPS per delay bucket."""
+    return dashboard.score_by_delay_bucket(_satisfaction(spark, source_dir))
+
+
+def delay_score_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson correlation of delivery delay with review score."""
+    return dashboard.delay_score_correlation(_satisfaction(spark, source_dir))
+
+
+def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMV, revenue, orders, customers and average ticket."""
+    return dashboard.executive_kpis(_lines(spark, source_dir))
+
+
+def gmv_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMV, revenue and orders per purchase month."""
+    return dashboard.gmv_trend(_lines(spark, source_dir))
+
+
+def sales_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMV, orders, customers and average ticket per customer state."""
+    return dashboard.sales_by_state(_lines(spark, source_dir))
+
+
+def sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMV, orders, items and average ticket per English category."""
+    return dashboard.sales_by_category(_lines(spark, source_dir))
+
+
+def top_categories_by_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten English categories with the highest GMV."""
+    return dashboard.top_categories_by_gmv(_lines(spark, source_dir))
+
+
+def top_states_by_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customer states with the highest GMV."""
+    return dashboard.top_states_by_gmv(_lines(spark, source_dir))
+
+
+def approx_unique_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact orders and approximate distinct persons per purchase month."""
+    src = _sources(spark, source_dir)
+    return dashboard.approx_unique_customers_by_month(
+        silver.order_measures(src.order_headers), silver.customer_keys(src.customers)
+    )
+
+
+def tier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller-months, sellers, on-time rate, score and revenue per tier."""
+    return dashboard.tier_summary(_performance(spark, source_dir))
+
+
+def seller_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten sellers by revenue in each purchase month."""
+    return dashboard.seller_ranking(_performance(spark, source_dir))
+
+
+def repeat_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People and repeat buyers per customer state."""
+    src = _sources(spark, source_dir)
+    return dashboard.repeat_customers_by_state(silver.dim_customers(src.customers))
+
+
+def dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily calendar across the purchase span."""
+    return dashboard.dim_calendar(_sources(spark, source_dir).order_headers)
+
+
+def daily_sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per calendar day, days without sales included."""
+    src = _sources(spark, source_dir)
+    return dashboard.daily_sales_calendar(src.order_headers, src.order_items)
+
+
+def product_dimension_medians(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median weight and sizes per product category."""
+    return dashboard.product_dimension_medians(_sources(spark, source_dir).products)
