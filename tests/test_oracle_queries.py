@@ -7,6 +7,7 @@ import pytest
 
 from tests.oracle import assert_matches
 from vitrine import jobs
+from vitrine.operators import quality_sql
 from vitrine.plans import dashboard_sql, gold_sql, silver_sql
 
 CASES = {
@@ -72,6 +73,22 @@ DASHBOARD = [
 for _name in DASHBOARD:
     CASES[_name] = (getattr(jobs, _name), getattr(dashboard_sql, _name.upper() + "_SQL"))
 
+QUALITY = [
+    "layer_summary",
+    "null_profile",
+    "blank_text_profile",
+    "null_key_count",
+    "key_violations",
+    "order_status_distribution",
+    "zip_state_conflicts",
+    "orphan_references",
+    "invalid_date_orders",
+    "review_id_reuse",
+    "bronze_quality_profile",
+]
+for _name in QUALITY:
+    CASES[_name] = (getattr(jobs, _name), getattr(quality_sql, _name.upper() + "_SQL"))
+
 # Too few deliveries per route at the smallest scale to pass the minimum.
 MAY_BE_EMPTY = {("worst_routes", "sf0.001")}
 

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import rollups
+from vitrine import schemas
+from vitrine.operators import quality, rollups
 from vitrine.plans import dashboard, gold, silver
 from vitrine.session import apply_recommended_conf, warehouse_root
 from vitrine.sources.layers import LayerStore
@@ -415,3 +416,64 @@ def daily_sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_dimension_medians(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median weight and sizes per product category."""
     return dashboard.product_dimension_medians(_sources(spark, source_dir).products)
+
+
+# ------------------------------------------------------------ data quality
+
+
+def layer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row and column count of each source table, taken as the raw layer."""
+    return quality.table_summary(_sources(spark, source_dir).all())
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL count, total and percentage for every column of every source table."""
+    return quality.null_profile(_sources(spark, source_dir).all())
+
+
+def blank_text_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL, blank, 'nan' and padded counts for every text column."""
+    return quality.blank_text_profile(_sources(spark, source_dir).all())
+
+
+def null_key_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs in the first column of each source table."""
+    return quality.null_key_count(_sources(spark, source_dir).all())
+
+
+def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL and duplicated values of the seven declared primary keys."""
+    src = _sources(spark, source_dir)
+    keyed = {t.name: src.get(t.name) for t in schemas.KEYED_TABLES}
+    return quality.key_violations(keyed, {t.name: t.key for t in schemas.KEYED_TABLES})
+
+
+def order_status_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per raw order status, most frequent first."""
+    return quality.value_distribution(_sources(spark, source_dir).order_headers, "order_status")
+
+
+def zip_state_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zip prefixes whose points disagree on the state."""
+    return quality.zip_state_conflicts(_sources(spark, source_dir).geolocation)
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows pointing at a missing parent, per implied foreign key."""
+    return quality.orphan_references(_sources(spark, source_dir).all())
+
+
+def invalid_date_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose dates contradict their status or each other."""
+    return quality.invalid_date_orders(_sources(spark, source_dir).order_headers)
+
+
+def review_id_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review ids attached to more than one review row."""
+    return quality.review_id_reuse(_sources(spark, source_dir).order_reviews)
+
+
+def bronze_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing order dates, blank review comments and uncategorised products."""
+    src = _sources(spark, source_dir)
+    return quality.quality_checks(src.order_headers, src.order_reviews, src.products)
