@@ -8,7 +8,7 @@ import pytest
 from tests.oracle import assert_matches
 from vitrine import jobs
 from vitrine.operators import quality_sql
-from vitrine.plans import dashboard_sql, gold_sql, silver_sql
+from vitrine.plans import dashboard_sql, gold_sql, refresh_sql, silver_sql
 
 CASES = {
     "customer_keys": (jobs.customer_keys, silver_sql.CUSTOMER_KEYS_SQL),
@@ -89,6 +89,17 @@ QUALITY = [
 for _name in QUALITY:
     CASES[_name] = (getattr(jobs, _name), getattr(quality_sql, _name.upper() + "_SQL"))
 
+LAYERED = [
+    "bronze_snapshot",
+    "silver_build",
+    "gold_build",
+    "refresh_all",
+    "register_layer_tables",
+    "publish_marts",
+]
+for _name in LAYERED:
+    CASES[_name] = (getattr(jobs, _name), getattr(refresh_sql, _name.upper() + "_SQL"))
+
 # Too few deliveries per route at the smallest scale to pass the minimum.
 MAY_BE_EMPTY = {("worst_routes", "sf0.001")}
 

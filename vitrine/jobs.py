@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine import schemas
 from vitrine.operators import quality, rollups
-from vitrine.plans import dashboard, gold, silver
+from vitrine.plans import dashboard, gold, refresh, silver
 from vitrine.session import apply_recommended_conf, warehouse_root
 from vitrine.sources.layers import LayerStore
 from vitrine.sources.tables import SourceTables
@@ -477,3 +477,56 @@ def bronze_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing order dates, blank review comments and uncategorised products."""
     src = _sources(spark, source_dir)
     return quality.quality_checks(src.order_headers, src.order_reviews, src.products)
+
+
+# ------------------------------------------------------------ layered jobs
+
+
+def bronze_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshot the nine source tables into the raw layer with lineage;
+    status and rows per table."""
+    src = _sources(spark, source_dir)
+    runs = refresh.bronze_snapshot(src.all(), store_for(spark, source_dir))
+    return refresh.status_report(spark, runs, "ok", "error")
+
+
+def silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the eight cleaned-layer tables from the raw tables
+    (the source folder stands for the stored raw layer)."""
+    src = _sources(spark, source_dir)
+    runs = refresh.silver_build(src.all(), store_for(spark, source_dir))
+    return refresh.layer_report(spark, runs)
+
+
+def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the four marts from the stored cleaned layer (built
+    first from the source folder)."""
+    src = _sources(spark, source_dir)
+    store = store_for(spark, source_dir)
+    refresh.silver_build(src.all(), store)
+    return refresh.layer_report(spark, refresh.gold_build(store))
+
+
+def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily full refresh of all three layers, gated layer by layer."""
+    src = _sources(spark, source_dir)
+    runs = refresh.refresh_all(src.all(), store_for(spark, source_dir))
+    return refresh.refresh_report(spark, runs)
+
+
+def register_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store raw copies of the order headers and items, register them as
+    ``bronze_<table>``, and count rows through the registered names."""
+    src = _sources(spark, source_dir)
+    store = store_for(spark, source_dir)
+    names = ("order_headers", "order_items")
+    refresh.bronze_snapshot({n: src.get(n) for n in names}, store)
+    return refresh.register_tables(store, [("bronze", n) for n in names])
+
+
+def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the four marts, then publish them as views in the ``consumer``
+    namespace; rows read through each view."""
+    for build in (mart_sales, mart_delivery, mart_satisfaction, mart_seller_performance):
+        build(spark, source_dir)
+    return refresh.publish_marts(store_for(spark, source_dir))

@@ -62,16 +62,24 @@ class LayerStore:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(jpath))
 
+    def _registered_location(self, name: str) -> str | None:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
+        for r in rows:
+            if r[0] == "Location":
+                return str(r[1]).rstrip("/")
+        return None
+
     def register(self, layer: str, table: str) -> str:
         """Expose ``layer/table`` in SQL as ``<layer>_<table>`` over its stored
-        location (no copy). A registration whose columns no longer match the
-        files is dropped and recreated; a matching one is refreshed."""
+        location (no copy). A registration pointing elsewhere or whose columns
+        no longer match the files is dropped and recreated; a matching one is
+        refreshed so it sees the files just written."""
         name = self.registered_name(layer, table)
         location = self.path(layer, table)
         current = self.read(layer, table).columns
         if self.spark.catalog.tableExists(name):
-            registered = self.spark.table(name).columns
-            if registered == current:
+            same_place = (self._registered_location(name) or "").endswith(location.split("://")[-1])
+            if same_place and self.spark.table(name).columns == current:
                 self.spark.sql(f"REFRESH TABLE {_quote(name)}")
                 return name
             self.spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
