@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine import schemas
 from vitrine.operators import quality, rollups
-from vitrine.plans import dashboard, gold, refresh, silver
+from vitrine.plans import dashboard, gold, incremental, refresh, silver
 from vitrine.session import apply_recommended_conf, warehouse_root
 from vitrine.sources.layers import LayerStore
 from vitrine.sources.tables import SourceTables
@@ -530,3 +530,15 @@ def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     for build in (mart_sales, mart_delivery, mart_satisfaction, mart_seller_performance):
         build(spark, source_dir)
     return refresh.publish_marts(store_for(spark, source_dir))
+
+
+# ------------------------------------------------------------- incremental
+
+
+def bronze_incremental_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the order headers into the raw layer by purchase day after the
+    stored watermark, then return the whole ingested table."""
+    src = _sources(spark, source_dir)
+    ingest = incremental.DailyIngest(store_for(spark, source_dir), "orders_daily", "order_purchase_timestamp")
+    ingest.run(src.order_headers)
+    return ingest.read().select(*src.order_headers.columns, "ingest_day")

@@ -65,3 +65,7 @@ PUBLISH_MARTS_SQL = "\nUNION ALL\n".join(
     f"SELECT 'consumer.{name}' AS view_name, {_count(sql)} AS row_count"
     for name, (sql, _) in _GOLD_SQL.items()
 )
+
+BRONZE_INCREMENTAL_INGEST_SQL = """
+SELECT *, CAST(order_purchase_timestamp AS DATE) AS ingest_day
+FROM order_headers WHERE order_purchase_timestamp IS NOT NULL"""
