@@ -53,16 +53,12 @@ def _orders_for_sales(src: SourceTables) -> DataFrame:
     return silver.order_measures(src.order_headers).join(installments, "order_id", "left")
 
 
-def _orders_with_items(src: SourceTables) -> tuple[DataFrame, DataFrame]:
-    """Order measures with item totals, and the main item of each order, from
-    one aggregation of the items."""
-    summary = rollups.item_summary(src.order_items)
-    orders = silver.order_measures(src.order_headers).join(
-        summary.select("order_id", "total_items", "total_price", "total_freight"),
-        "order_id",
-        "left",
+def _orders_with_items(src: SourceTables) -> DataFrame:
+    """Order measures with item totals and main item, from one aggregation of
+    the items joined once."""
+    return silver.order_measures(src.order_headers).join(
+        rollups.item_summary(src.order_items), "order_id", "left"
     )
-    return orders, summary.select("order_id", "main_seller_id", "main_product_id")
 
 
 def _orders_with_reviews(src: SourceTables) -> DataFrame:
@@ -88,7 +84,8 @@ def _sales_lines(src: SourceTables) -> DataFrame:
 
 def _mart_delivery(src: SourceTables) -> DataFrame:
     return gold.mart_delivery(
-        *_orders_with_items(src),
+        _orders_with_items(src),
+        None,
         silver.customer_keys(src.customers),
         silver.dim_sellers(src.sellers),
         silver.dim_geolocation(src.geolocation),
@@ -98,7 +95,8 @@ def _mart_delivery(src: SourceTables) -> DataFrame:
 def _mart_satisfaction(src: SourceTables) -> DataFrame:
     return gold.mart_satisfaction(
         silver.fact_reviews(src.order_reviews),
-        *_orders_with_items(src),
+        silver.order_measures(src.order_headers),
+        rollups.item_summary(src.order_items),
         silver.customer_keys(src.customers),
         _categories(src),
     )
@@ -237,7 +235,8 @@ def mart_delivery_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
     """The delivery mart with the original job's customer and zip lookups."""
     src = _sources(spark, source_dir)
     return gold.mart_delivery_as_written(
-        *_orders_with_items(src),
+        _orders_with_items(src),
+        None,
         silver.dim_customers(src.customers),
         silver.dim_sellers(src.sellers),
         silver.dim_geolocation_as_written(src.geolocation),

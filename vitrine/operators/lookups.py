@@ -1,10 +1,13 @@
-"""Lookups against small reference tables.
-
-Only a side whose size has been checked is broadcast. Dimensions that grow
-with the data (customers, sellers, products, zip centroids) are joined
-without hints: adaptive execution measures them at run time and switches to a
-broadcast join when they turn out small, and keeps a sort-merge join (with
-skew splitting) when they do not.
+"""Lookups against reference tables.
+
+Joins carry no broadcast hints by default: Spark broadcasts a side only when
+its size is known to be under ``spark.sql.autoBroadcastJoinThreshold`` (from
+file sizes when planning, from the measured shuffle output under adaptive
+execution) and otherwise keeps a sort-merge join, with skewed partitions
+split. That covers the small fixed tables (category translation) and the
+dimensions that grow with the data (customers, sellers, products, zip
+centroids) alike. ``broadcast_if_small`` is for callers that want to force a
+broadcast of a frame whose size Spark cannot estimate, after counting it.
 """
 
 from __future__ import annotations
@@ -30,11 +33,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 def translate_category(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Add ``product_category_name_english``: the translation of the exact
     category name, else the original name; a NULL category stays NULL."""
-    lookup = broadcast_if_small(
-        translation.select(
-            F.col("product_category_name").alias("_cat"),
-            F.col("product_category_name_english").alias("_cat_en"),
-        )
+    lookup = translation.select(
+        F.col("product_category_name").alias("_cat"),
+        F.col("product_category_name_english").alias("_cat_en"),
     )
     return (
         products.join(lookup, products["product_category_name"] == lookup["_cat"], "left")

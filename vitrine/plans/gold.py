@@ -253,9 +253,15 @@ def _locate(df: DataFrame, geo: DataFrame, role: str, zip_col: str) -> DataFrame
     return df.join(coords, df[zip_col] == coords[f"_{role}_zip"], "left").drop(f"_{role}_zip")
 
 
+def _with_main_seller(orders: DataFrame, main_items: DataFrame | None) -> DataFrame:
+    if main_items is None:
+        return orders
+    return orders.join(main_items.select("order_id", "main_seller_id"), "order_id", "left")
+
+
 def _delivery_rows(
     orders: DataFrame,
-    main_items: DataFrame,
+    main_items: DataFrame | None,
     customer_side: DataFrame,
     sellers: DataFrame,
     geo: DataFrame,
@@ -266,12 +272,8 @@ def _delivery_rows(
         "seller_city",
         "seller_zip_code_prefix",
     )
-    rows = (
-        valid_deliveries(orders)
-        .join(customer_side, "customer_id", "left")
-        .join(main_items.select("order_id", "main_seller_id"), "order_id", "left")
-        .join(seller_side, "main_seller_id", "left")
-    )
+    rows = _with_main_seller(valid_deliveries(orders), main_items)
+    rows = rows.join(customer_side, "customer_id", "left").join(seller_side, "main_seller_id", "left")
     rows = _locate(rows, geo, "customer", "customer_zip_code_prefix")
     rows = _locate(rows, geo, "seller", "seller_zip_code_prefix")
     return rows.select(
@@ -283,7 +285,7 @@ def _delivery_rows(
 
 def mart_delivery(
     orders: DataFrame,
-    main_items: DataFrame,
+    main_items: DataFrame | None,
     keys: DataFrame,
     sellers: DataFrame,
     geo: DataFrame,
@@ -292,10 +294,11 @@ def mart_delivery(
     """One row per validly delivered order with both endpoints, coordinates,
     delay measures, delay bucket and route.
 
-    ``orders`` needs ``total_items`` and ``total_freight``.
-    The customer is located through ``customer_keys`` (every customer id), the
-    seller through ``dim_sellers``, both coordinates through the one-row-per-
-    zip ``dim_geolocation``, so no join can multiply a delivery.
+    ``orders`` needs ``total_items`` and ``total_freight``, and
+    ``main_seller_id`` unless ``main_items`` supplies it. The customer is
+    located through ``customer_keys`` (every customer id), the seller through
+    ``dim_sellers``, both coordinates through the one-row-per-zip
+    ``dim_geolocation``, so no join can multiply a delivery.
     """
     customer_side = keys.select(
         "customer_id", "customer_state", "customer_city", "customer_zip_code_prefix"
@@ -307,7 +310,7 @@ def mart_delivery(
 
 def mart_delivery_as_written(
     orders: DataFrame,
-    main_items: DataFrame,
+    main_items: DataFrame | None,
     people: DataFrame,
     sellers: DataFrame,
     geo_as_written: DataFrame,
@@ -328,35 +331,47 @@ def mart_delivery_as_written(
 def mart_satisfaction(
     reviews: DataFrame,
     orders: DataFrame,
-    main_items: DataFrame,
+    item_side: DataFrame,
     keys: DataFrame,
     categories: DataFrame,
     processed_at: datetime | None = None,
 ) -> DataFrame:
     """One row per review (``fact_reviews``), orders of any status, with the
     order's delivery context and customer state (NULL when the order is
-    unknown), the main item's category and seller (taken from the items of
-    the review's order id), and the NPS class. ``orders`` needs
-    ``total_price``."""
+    unknown), the main item's category and seller (from the items of the
+    review's order id), and the NPS class.
+
+    ``item_side`` is one row per order id with ``main_seller_id`` and
+    ``main_product_id``. ``total_price`` comes from ``orders`` when it has
+    that column (the stored order fact); otherwise from ``item_side`` (one
+    aggregation of the items serving both), kept only for known orders.
+    Both joins are on the review's order id, so the reviews are shuffled
+    once.
+    """
+    order_cols = ["order_id", "customer_id", "order_year_month", "delay_days", "is_on_time", "delivery_time_days"]
+    price_from_orders = "total_price" in orders.columns
     order_side = orders.select(
-        "order_id",
-        "customer_id",
-        "order_year_month",
-        "delay_days",
-        "is_on_time",
-        "delivery_time_days",
-        "total_price",
+        *order_cols,
+        (F.col("total_price") if price_from_orders else F.lit(True)).alias("_order_price"),
     )
+    item_cols = ["order_id", "main_seller_id", "main_product_id"]
+    if not price_from_orders:
+        item_cols.append("total_price")
     main_cat = categories.select(
         F.col("product_id").alias("main_product_id"),
         F.col("product_category_name_english").alias("main_category"),
     )
     rows = (
         reviews.join(order_side, "order_id", "left")
-        .join(main_items.select("order_id", "main_seller_id", "main_product_id"), "order_id", "left")
+        .join(item_side.select(*item_cols), "order_id", "left")
         .join(keys.select("customer_id", "customer_state"), "customer_id", "left")
         .join(main_cat, "main_product_id", "left")
     )
+    total_price = (
+        F.col("_order_price")
+        if price_from_orders
+        else F.when(F.col("_order_price"), F.col("total_price"))
+    )
     category = nps_category("review_score")
     return rows.select(
         "review_id",
@@ -372,7 +387,7 @@ def mart_satisfaction(
         "delay_days",
         "is_on_time",
         "delivery_time_days",
-        "total_price",
+        total_price.alias("total_price"),
         category.alias("nps_category"),
         nps_contribution(category).alias("nps_score_contribution"),
         processing_instant(processed_at).alias("_gold_processed_at"),
