@@ -36,7 +36,7 @@ def store_for(spark: SparkSession, source_dir: str) -> LayerStore:
 def _publish(spark: SparkSession, source_dir: str, df: DataFrame, layer: str, table: str) -> DataFrame:
     store = store_for(spark, source_dir)
     store.write_and_register(df, layer, table)
-    return store.read(layer, table)
+    return store.read(layer, table, df.schema)
 
 
 # ------------------------------------------------------------- lean inputs
@@ -73,12 +73,16 @@ def _fact_orders(src: SourceTables) -> DataFrame:
     )
 
 
-def _sales_lines(src: SourceTables) -> DataFrame:
+def _sales_lines(
+    src: SourceTables, persons: bool = True, categories: bool = True, installments: bool = True
+) -> DataFrame:
+    """Sales lines with only the lookups a query reads."""
+    orders = _orders_for_sales(src) if installments else silver.order_measures(src.order_headers)
     return gold.sales_lines(
-        _orders_for_sales(src),
+        orders,
         src.order_items,
-        silver.customer_keys(src.customers),
-        _categories(src),
+        silver.customer_keys(src.customers) if persons else None,
+        _categories(src) if categories else None,
     )
 
 
@@ -282,8 +286,8 @@ def _performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return _mart_seller_performance(_sources(spark, source_dir))
 
 
-def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _sales_lines(_sources(spark, source_dir))
+def _lines(spark: SparkSession, source_dir: str, persons: bool, categories: bool) -> DataFrame:
+    return _sales_lines(_sources(spark, source_dir), persons, categories, installments=False)
 
 
 def logistics_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -349,32 +353,32 @@ def delay_score_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """GMV, revenue, orders, customers and average ticket."""
-    return dashboard.executive_kpis(_lines(spark, source_dir))
+    return dashboard.executive_kpis(_lines(spark, source_dir, persons=True, categories=False))
 
 
 def gmv_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """GMV, revenue and orders per purchase month."""
-    return dashboard.gmv_trend(_lines(spark, source_dir))
+    return dashboard.gmv_trend(_lines(spark, source_dir, persons=False, categories=False))
 
 
 def sales_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """GMV, orders, customers and average ticket per customer state."""
-    return dashboard.sales_by_state(_lines(spark, source_dir))
+    return dashboard.sales_by_state(_lines(spark, source_dir, persons=True, categories=False))
 
 
 def sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """GMV, orders, items and average ticket per English category."""
-    return dashboard.sales_by_category(_lines(spark, source_dir))
+    return dashboard.sales_by_category(_lines(spark, source_dir, persons=False, categories=True))
 
 
 def top_categories_by_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten English categories with the highest GMV."""
-    return dashboard.top_categories_by_gmv(_lines(spark, source_dir))
+    return dashboard.top_categories_by_gmv(_lines(spark, source_dir, persons=False, categories=True))
 
 
 def top_states_by_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customer states with the highest GMV."""
-    return dashboard.top_states_by_gmv(_lines(spark, source_dir))
+    return dashboard.top_states_by_gmv(_lines(spark, source_dir, persons=True, categories=False))
 
 
 def approx_unique_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -63,7 +63,10 @@ def _weighted_mean(value: Column, weight: Column) -> Column:
 
 
 def sales_lines(
-    orders: DataFrame, items: DataFrame, keys: DataFrame, categories: DataFrame
+    orders: DataFrame,
+    items: DataFrame,
+    keys: DataFrame | None,
+    categories: DataFrame | None,
 ) -> DataFrame:
     """One line per item of a qualifying order (an order without items gives
     one line with NULL item columns), with person, location, category and
@@ -71,27 +74,34 @@ def sales_lines(
 
     Items meet their category first and the orders last, so the lines leave
     the final join partitioned by ``order_id`` and the per-order aggregations
-    that follow need no further shuffle.
+    that follow need no further shuffle. A query that needs no person or no
+    category passes ``None`` for ``keys`` or ``categories``: those columns are
+    then NULL and the lookup is not planned at all (as is ``max_installments``
+    when ``orders`` lacks it).
     """
-    qualifying = (
-        orders.where(F.col("order_status").isin(*SALES_STATUSES))
-        .select(
-            "order_id",
-            "customer_id",
-            "order_status",
-            "order_year_month",
-            "order_purchase_timestamp",
-            "max_installments",
-        )
-        .join(
+    qualifying = orders.where(F.col("order_status").isin(*SALES_STATUSES)).select(
+        "order_id",
+        "customer_id",
+        "order_status",
+        "order_year_month",
+        "order_purchase_timestamp",
+        F.col("max_installments") if "max_installments" in orders.columns else F.lit(None).cast("int").alias("max_installments"),
+    )
+    if keys is not None:
+        qualifying = qualifying.join(
             keys.select("customer_id", "customer_unique_id", "customer_state", "customer_city"),
             "customer_id",
             "left",
         )
-    )
-    item_lines = items.select(
-        "order_id", "order_item_id", "product_id", "price", "freight_value"
-    ).join(categories, "product_id", "left")
+    else:
+        qualifying = qualifying.withColumns(
+            {c: F.lit(None).cast("string") for c in ("customer_unique_id", "customer_state", "customer_city")}
+        )
+    item_lines = items.select("order_id", "order_item_id", "product_id", "price", "freight_value")
+    if categories is not None:
+        item_lines = item_lines.join(categories, "product_id", "left")
+    else:
+        item_lines = item_lines.withColumn("product_category_name_english", F.lit(None).cast("string"))
     return qualifying.join(item_lines, "order_id", "left").select(
         "order_id",
         "order_item_id",

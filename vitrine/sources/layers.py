@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -53,8 +54,13 @@ class LayerStore:
         writer.save(self.path(layer, table))
         return int(obs.get["rows"])
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(layer, table))
+    def read(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame:
+        """Scan a stored table; with ``schema`` (as written) the files'
+        footers need not be read to infer it."""
+        reader = self.spark.read.format(self.fmt)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load(self.path(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -69,30 +75,29 @@ class LayerStore:
                 return str(r[1]).rstrip("/")
         return None
 
-    def register(self, layer: str, table: str) -> str:
+    def register(self, layer: str, table: str, schema: StructType | None = None) -> str:
         """Expose ``layer/table`` in SQL as ``<layer>_<table>`` over its stored
         location (no copy). A registration pointing elsewhere or whose columns
         no longer match the files is dropped and recreated; a matching one is
-        refreshed so it sees the files just written."""
+        refreshed so it sees the files just written. ``schema`` is the
+        written schema, when known."""
         name = self.registered_name(layer, table)
         location = self.path(layer, table)
-        current = self.read(layer, table).columns
+        schema = schema or self.read(layer, table).schema
         if self.spark.catalog.tableExists(name):
             same_place = (self._registered_location(name) or "").endswith(location.split("://")[-1])
-            if same_place and self.spark.table(name).columns == current:
+            if same_place and self.spark.table(name).columns == schema.fieldNames():
                 self.spark.sql(f"REFRESH TABLE {_quote(name)}")
                 return name
             self.spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-        self.spark.sql(
-            f"CREATE TABLE {_quote(name)} USING {self.fmt} LOCATION '{location}'"
-        )
+        self.spark.catalog.createTable(name, path=location, source=self.fmt, schema=schema)
         return name
 
     def write_and_register(
         self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()
     ) -> int:
         rows = self.write(df, layer, table, partition_by)
-        self.register(layer, table)
+        self.register(layer, table, None if partition_by else df.schema)
         return rows
 
 
