@@ -34,6 +34,8 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
 
 # ------------------------------------------------------ daily raw ingestion
 
+_WATERMARK_SCHEMA = "last_day date, committed_at timestamp"
+
 
 class DailyIngest:
     """Ingest a table into the raw layer one purchase day at a time.
@@ -64,13 +66,12 @@ class DailyIngest:
     def watermark(self) -> date | None:
         if not self.store.exists("bronze", f"_watermarks/{self.table}"):
             return None
-        row = self.spark.read.parquet(self.watermark_path).agg(F.max("last_day")).first()
+        log = self.spark.read.schema(_WATERMARK_SCHEMA).parquet(self.watermark_path)
+        row = log.agg(F.max("last_day")).first()
         return row[0] if row else None
 
     def _commit(self, last_day: date) -> None:
-        mark = self.spark.createDataFrame(
-            [(last_day, datetime.now(timezone.utc))], "last_day date, committed_at timestamp"
-        )
+        mark = self.spark.createDataFrame([(last_day, datetime.now(timezone.utc))], _WATERMARK_SCHEMA)
         mark.coalesce(1).write.mode("append").parquet(self.watermark_path)
 
     def run(self, source: DataFrame, max_days: int | None = None) -> int:
@@ -170,7 +171,8 @@ def order_fingerprints(tables: Mapping[str, DataFrame]) -> DataFrame:
     any change to an order or its children changes the fingerprint."""
 
     def row_hash(df: DataFrame) -> F.Column:
-        return F.xxhash64(*[F.col(c) for c in df.columns])
+        # Columns in name order, so the hash does not depend on column order.
+        return F.xxhash64(*[F.col(c) for c in sorted(df.columns)])
 
     orders = tables["order_headers"]
     items = tables["order_items"]
