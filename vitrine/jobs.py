@@ -46,11 +46,10 @@ def _categories(src: SourceTables) -> DataFrame:
     return silver.product_categories(src.products, src.category_translation)
 
 
-def _orders_for_sales(src: SourceTables) -> DataFrame:
-    installments = src.order_payments.groupBy("order_id").agg(
+def _installments(src: SourceTables) -> DataFrame:
+    return src.order_payments.groupBy("order_id").agg(
         F.max("payment_installments").alias("max_installments")
     )
-    return silver.order_measures(src.order_headers).join(installments, "order_id", "left")
 
 
 def _orders_with_items(src: SourceTables) -> DataFrame:
@@ -77,12 +76,12 @@ def _sales_lines(
     src: SourceTables, persons: bool = True, categories: bool = True, installments: bool = True
 ) -> DataFrame:
     """Sales lines with only the lookups a query reads."""
-    orders = _orders_for_sales(src) if installments else silver.order_measures(src.order_headers)
     return gold.sales_lines(
-        orders,
+        silver.order_measures(src.order_headers),
         src.order_items,
         silver.customer_keys(src.customers) if persons else None,
         _categories(src) if categories else None,
+        _installments(src) if installments else None,
     )
 
 

@@ -205,12 +205,13 @@ def delay_score_correlation(satisfaction: DataFrame) -> DataFrame:
 
 
 def _per_order(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Lines reduced to one row per ``keys`` and order."""
-    return lines.groupBy(*keys, "order_id").agg(
+    """Lines reduced to one row per ``keys`` and order. The order's person
+    is fixed per order, so it rides along as a grouping key (a hash
+    aggregation, no string buffer)."""
+    return lines.groupBy(*keys, "order_id", F.col("customer_unique_id").alias("_person")).agg(
         F.sum("gmv").alias("_gmv"),
         F.sum("price").alias("_revenue"),
         F.count("order_item_id").alias("_items"),
-        F.max("customer_unique_id").alias("_person"),
     )
 
 

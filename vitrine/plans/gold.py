@@ -67,25 +67,33 @@ def sales_lines(
     items: DataFrame,
     keys: DataFrame | None,
     categories: DataFrame | None,
+    installments: DataFrame | None = None,
 ) -> DataFrame:
     """One line per item of a qualifying order (an order without items gives
     one line with NULL item columns), with person, location, category and
     order attributes. Input of every sales measure.
 
-    Items meet their category first and the orders last, so the lines leave
-    the final join partitioned by ``order_id`` and the per-order aggregations
-    that follow need no further shuffle. A query that needs no person or no
-    category passes ``None`` for ``keys`` or ``categories``: those columns are
-    then NULL and the lookup is not planned at all (as is ``max_installments``
-    when ``orders`` lacks it).
+    Orders meet the customer lookup first (by ``customer_id``), then the
+    per-order ``installments`` and the items, both by ``order_id``, so the
+    orders are shuffled once per key and the lines leave the last join
+    partitioned by ``order_id``: the per-order aggregations that follow need
+    no further shuffle. Items meet their category before that.
+
+    A query that needs no person or no category passes ``None`` for ``keys``
+    or ``categories``; those columns are then NULL and the lookup is not
+    planned. ``max_installments`` comes from ``orders`` when it has the
+    column (the stored order fact), else from ``installments`` (``order_id``,
+    ``max_installments``), else it is NULL.
     """
-    qualifying = orders.where(F.col("order_status").isin(*SALES_STATUSES)).select(
+    qualifying = orders.where(F.col("order_status").isin(*SALES_STATUSES))
+    has_installments = "max_installments" in orders.columns
+    qualifying = qualifying.select(
         "order_id",
         "customer_id",
         "order_status",
         "order_year_month",
         "order_purchase_timestamp",
-        F.col("max_installments") if "max_installments" in orders.columns else F.lit(None).cast("int").alias("max_installments"),
+        *(["max_installments"] if has_installments else []),
     )
     if keys is not None:
         qualifying = qualifying.join(
@@ -97,6 +105,11 @@ def sales_lines(
         qualifying = qualifying.withColumns(
             {c: F.lit(None).cast("string") for c in ("customer_unique_id", "customer_state", "customer_city")}
         )
+    if not has_installments:
+        if installments is not None:
+            qualifying = qualifying.join(installments, "order_id", "left")
+        else:
+            qualifying = qualifying.withColumn("max_installments", F.lit(None).cast("int"))
     item_lines = items.select("order_id", "order_item_id", "product_id", "price", "freight_value")
     if categories is not None:
         item_lines = item_lines.join(categories, "product_id", "left")
@@ -128,14 +141,16 @@ def mart_sales(lines: DataFrame, processed_at: datetime | None = None) -> DataFr
 
     Lines are first reduced to one row per cell and order (so per-order
     measures such as instalments count each order once), then to the cell.
+    The order's person is a grouping key of the first step (it is fixed per
+    order), which keeps both steps hash aggregations, and the first step
+    reuses the lines' ``order_id`` partitioning.
     """
-    per_order = lines.groupBy(*SALES_CELL, "order_id").agg(
+    per_order = lines.groupBy(*SALES_CELL, "order_id", F.col("customer_unique_id").alias("_person")).agg(
         F.count("order_item_id").alias("_items"),
         F.sum("price").alias("_revenue"),
         F.sum("freight_value").alias("_freight"),
         F.sum("gmv").alias("_gmv"),
         F.max("max_installments").alias("_installments"),
-        F.max("customer_unique_id").alias("_person"),
     )
     cells = per_order.groupBy(*SALES_CELL).agg(
         F.count(F.lit(1)).alias("total_orders"),
@@ -250,17 +265,17 @@ def valid_deliveries(orders: DataFrame) -> DataFrame:
     )
 
 
-def _coordinates(geo: DataFrame, role: str) -> DataFrame:
-    return geo.select(
+def _located(side: DataFrame, geo: DataFrame, role: str) -> DataFrame:
+    """Attach ``<role>_lat``/``<role>_lng`` to a customer or seller lookup by
+    its zip. Done on the lookup (one narrow row per id) rather than on the
+    delivery rows, so the wide fact is not shuffled by zip at all."""
+    coords = geo.select(
         F.col("geolocation_zip_code_prefix").alias(f"_{role}_zip"),
         F.col("geolocation_lat").alias(f"{role}_lat"),
         F.col("geolocation_lng").alias(f"{role}_lng"),
     )
-
-
-def _locate(df: DataFrame, geo: DataFrame, role: str, zip_col: str) -> DataFrame:
-    coords = _coordinates(geo, role)
-    return df.join(coords, df[zip_col] == coords[f"_{role}_zip"], "left").drop(f"_{role}_zip")
+    zip_col = f"{role}_zip_code_prefix"
+    return side.join(coords, side[zip_col] == coords[f"_{role}_zip"], "left").drop(f"_{role}_zip", zip_col)
 
 
 def _with_main_seller(orders: DataFrame, main_items: DataFrame | None) -> DataFrame:
@@ -283,9 +298,9 @@ def _delivery_rows(
         "seller_zip_code_prefix",
     )
     rows = _with_main_seller(valid_deliveries(orders), main_items)
-    rows = rows.join(customer_side, "customer_id", "left").join(seller_side, "main_seller_id", "left")
-    rows = _locate(rows, geo, "customer", "customer_zip_code_prefix")
-    rows = _locate(rows, geo, "seller", "seller_zip_code_prefix")
+    rows = rows.join(_located(customer_side, geo, "customer"), "customer_id", "left").join(
+        _located(seller_side, geo, "seller"), "main_seller_id", "left"
+    )
     return rows.select(
         *DELIVERY_COLUMNS,
         delay_bucket("delay_days").alias("delay_bucket"),
