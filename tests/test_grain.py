@@ -275,3 +275,34 @@ def test_review_dedupe_order(spark):
     kept = {r["review_id"]: r for r in silver.fact_reviews(reviews).collect()}
     assert kept["r1"]["order_id"] == "o1" and kept["r1"]["review_sentiment"] == "positive"
     assert kept["r2"]["order_id"] is None
+
+
+def test_calendar_relation_and_worst_ranking(spark):
+    from vitrine.plans import dashboard
+
+    orders = table(
+        spark,
+        "order_headers",
+        [
+            {"order_id": "o1", "order_purchase_timestamp": ts("2024-01-06 10:00:00")},
+            {"order_id": "o2", "order_purchase_timestamp": ts("2024-01-08 23:59:59")},
+            {"order_id": "o3", "order_purchase_timestamp": None},
+        ],
+    )
+    cal = dashboard.dim_calendar(orders)
+    assert cal.count() == 3
+    dated = {r["order_id"]: r for r in dashboard.attach_calendar(orders, cal).collect()}
+    assert dated["o1"]["weekday"] == 6 and dated["o1"]["is_weekend"] is True
+    assert dated["o2"]["weekday"] == 1 and dated["o3"]["weekday"] is None
+    monthly = spark.createDataFrame([("2024-01",), (None,)], "order_year_month string")
+    ref = dashboard.attach_calendar(monthly, cal, "date_reference").collect()
+    assert sorted(str(r["date_reference"]) for r in ref) == ["2024-01-01", "None"]
+    perf = spark.createDataFrame(
+        [("s1", "SP", "X", "2024-01", Decimal("5.00")), ("s2", "SP", "X", "2024-01", Decimal("1.00")),
+         ("s3", "SP", "X", "2024-01", None)],
+        "seller_id string, seller_state string, seller_city string, order_year_month string, total_revenue decimal(20,2)",
+    ).withColumns({"total_orders": F.lit(1).cast("long"), "on_time_rate": F.lit(None).cast("double"),
+                   "avg_review_score": F.lit(None).cast("double"), "seller_tier": F.lit("Regular")})
+    best = [r["seller_id"] for r in dashboard.seller_ranking(perf, 2).orderBy("rank").collect()]
+    worst = [r["seller_id"] for r in dashboard.seller_ranking(perf, 2, worst=True).orderBy("rank").collect()]
+    assert best == ["s1", "s2"] and worst == ["s2", "s1"]

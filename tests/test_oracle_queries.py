@@ -69,6 +69,7 @@ DASHBOARD = [
     "repeat_customers_by_state",
     "dim_calendar",
     "daily_sales_calendar",
+    "sales_by_weekday",
 ]
 for _name in DASHBOARD:
     CASES[_name] = (getattr(jobs, _name), getattr(dashboard_sql, _name.upper() + "_SQL"))

@@ -100,10 +100,6 @@ def safe_share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.when(w > 0, p.cast("double") / w.cast("double")).otherwise(F.lit(0.0))
 
 
-def promoter_flag(score: ColumnOrName) -> Column:
-    return (_col(score) == 5).cast("int")
-
-
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """``numerator / denominator`` as a double, NULL when the denominator is 0
     or NULL (never an error under ANSI mode)."""

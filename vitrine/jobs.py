@@ -409,6 +409,13 @@ def dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.dim_calendar(_sources(spark, source_dir).order_headers)
 
 
+def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMV, revenue, orders and average ticket per purchase weekday."""
+    src = _sources(spark, source_dir)
+    lines = _sales_lines(src, persons=False, categories=False, installments=False)
+    return dashboard.sales_by_weekday(lines, dashboard.dim_calendar(src.order_headers))
+
+
 def daily_sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per calendar day, days without sales included."""
     src = _sources(spark, source_dir)

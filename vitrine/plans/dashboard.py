@@ -339,12 +339,16 @@ def tier_summary(performance: DataFrame) -> DataFrame:
     )
 
 
-def seller_ranking(performance: DataFrame, n: int = 10) -> DataFrame:
-    """Top ``n`` seller rows by revenue within each purchase month. The
-    per-month limit is planned as a window group limit, which trims each
-    month to ``n`` rows before the shuffle."""
+def seller_ranking(
+    performance: DataFrame, n: int = 10, measure: str = "total_revenue", worst: bool = False
+) -> DataFrame:
+    """Top ``n`` seller rows by ``measure`` within each purchase month (the
+    lowest ``n`` with ``worst``; NULL measures rank last either way), ties by
+    seller id, state and city. The per-month limit is planned as a window
+    group limit, which trims each month to ``n`` rows before the shuffle."""
+    order = F.col(measure).asc_nulls_last() if worst else F.col(measure).desc_nulls_last()
     w = Window.partitionBy("order_year_month").orderBy(
-        F.col("total_revenue").desc_nulls_last(),
+        order,
         F.col("seller_id").asc(),
         F.col("seller_state").asc(),
         F.col("seller_city").asc(),
@@ -395,6 +399,34 @@ def dim_calendar(orders: DataFrame, ts: str = "order_purchase_timestamp") -> Dat
     )
 
 
+def attach_calendar(df: DataFrame, calendar: DataFrame, by: str = "order_date") -> DataFrame:
+    """Relate a mart to the calendar. ``by='order_date'`` uses the purchase
+    day (``order_purchase_timestamp``); ``by='date_reference'`` the first day
+    of ``order_year_month`` (for month-grain marts). Adds that date column and
+    the calendar's attributes; rows without a date keep NULL attributes. The
+    calendar has one row per day, so the join never multiplies rows."""
+    if by == "order_date":
+        key = F.to_date("order_purchase_timestamp")
+    elif by == "date_reference":
+        key = F.to_date(F.concat(F.col("order_year_month"), F.lit("-01")))
+    else:
+        raise ValueError(f"unknown calendar key {by!r}")
+    cal = calendar.withColumnRenamed("date_day", by)
+    return df.withColumn(by, key).join(cal, by, "left")
+
+
+def sales_by_weekday(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """GMV, revenue, orders and average ticket per purchase weekday (1 Monday
+    to 7 Sunday), for the weekly seasonality view of the sales page."""
+    dated = attach_calendar(lines, calendar.select("date_day", "weekday", "is_weekend"), "order_date")
+    return (
+        _per_order(dated, ["weekday", "is_weekend"])
+        .groupBy("weekday", "is_weekend")
+        .agg(*_sales_measures())
+        .select("weekday", "is_weekend", "total_gmv", "total_revenue", "total_orders", _avg_ticket())
+    )
+
+
 def daily_sales_calendar(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders, GMV and items per calendar day of purchase over the whole
     span, days without sales included (0)."""

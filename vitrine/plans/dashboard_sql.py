@@ -208,3 +208,11 @@ SELECT c.date_day, strftime(c.date_day, '%Y-%m') AS year_month,
        CAST(isodow(c.date_day) AS INTEGER) AS weekday,
        coalesce(p.orders, 0) AS orders, coalesce(p.gmv, 0) AS gmv, coalesce(p.items, 0) AS items
 FROM calendar c LEFT JOIN per_day p ON p.date_day = c.date_day"""
+
+SALES_BY_WEEKDAY_SQL = with_ctes(SALES_LINES) + """
+SELECT CAST(isodow(order_purchase_timestamp) AS INTEGER) AS weekday,
+       isodow(order_purchase_timestamp) >= 6 AS is_weekend,
+       sum(gmv) AS total_gmv, sum(price) AS total_revenue,
+       count(DISTINCT order_id) AS total_orders,
+       CAST(sum(price) AS DOUBLE) / count(DISTINCT order_id) AS avg_ticket
+FROM sales_lines GROUP BY 1, 2"""
