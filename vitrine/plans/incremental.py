@@ -252,4 +252,8 @@ class SellerMonthMart:
         return sorted(months)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        """The stored mart, in the scorecard's column order (the partition
+        column comes back last from the files)."""
+        df = self.spark.read.parquet(self.path)
+        order = [*gold.SELLER_CELL, *[c for c in df.columns if c not in gold.SELLER_CELL]]
+        return df.select(*order)
