@@ -1,5 +1,5 @@
-"""Grain cases on hand-built rows: each fixed builder against the original
-job's arithmetic (the ``*_as_written`` builders). All rows are made up for
+"""Grain cases on hand-built rows: each fixed builder against the legacy
+arithmetic (the ``*_as_written`` builders). All rows are made up for
 the tests."""
 
 from __future__ import annotations

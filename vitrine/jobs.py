@@ -217,7 +217,7 @@ def mart_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_sales_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sales mart with the original job's order-total repetition and
+    """The sales mart with the legacy order-total repetition and
     one-id-per-person customer lookup."""
     src = _sources(spark, source_dir)
     return gold.mart_sales_as_written(
@@ -235,7 +235,7 @@ def mart_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_delivery_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The delivery mart with the original job's customer and zip lookups."""
+    """The delivery mart with the legacy customer and zip lookups."""
     src = _sources(spark, source_dir)
     return gold.mart_delivery_as_written(
         _orders_with_items(src),

@@ -182,7 +182,7 @@ def mart_sales(lines: DataFrame, processed_at: datetime | None = None) -> DataFr
 def mart_sales_as_written(
     orders: DataFrame, people: DataFrame, items: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """The sales mart as the original job computes it: every item row repeats
+    """The sales mart as the legacy computation produced it: every item row repeats
     its order's totals, and customers are located through the one-row-per-
     person dimension (``people`` = ``dim_customers``), so only each person's
     kept id finds a state.
@@ -340,7 +340,7 @@ def mart_delivery_as_written(
     sellers: DataFrame,
     geo_as_written: DataFrame,
 ) -> DataFrame:
-    """The delivery mart as the original job computes it: customers located
+    """The delivery mart as the legacy computation produced it: customers located
     through ``dim_customers`` (only each person's kept id matches) and
     coordinates from ``dim_geolocation_as_written`` matched on zip alone, so a
     delivery repeats once per matching centroid row on each side."""
@@ -479,7 +479,7 @@ def mart_seller_performance(
 def mart_seller_performance_as_written(
     items: DataFrame, orders: DataFrame, raw_reviews: DataFrame, sellers: DataFrame
 ) -> DataFrame:
-    """The scorecard as the original job computes it: each item repeats once
+    """The scorecard as the legacy computation produced it: each item repeats once
     per review row of its order (kept once when there is none), and means run
     over those repeated rows with raw scores.
 
