@@ -70,6 +70,7 @@ DASHBOARD = [
     "dim_calendar",
     "daily_sales_calendar",
     "sales_by_weekday",
+    "payment_mix_by_month",
 ]
 for _name in DASHBOARD:
     CASES[_name] = (getattr(jobs, _name), getattr(dashboard_sql, _name.upper() + "_SQL"))

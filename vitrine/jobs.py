@@ -388,6 +388,12 @@ def approx_unique_customers_by_month(spark: SparkSession, source_dir: str) -> Da
     )
 
 
+def payment_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, payments, paid value and mean instalments per month and payment type."""
+    src = _sources(spark, source_dir)
+    return dashboard.payment_mix_by_month(src.order_payments, src.order_headers)
+
+
 def tier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seller-months, sellers, on-time rate, score and revenue per tier."""
     return dashboard.tier_summary(_performance(spark, source_dir))

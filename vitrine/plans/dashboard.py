@@ -324,6 +324,33 @@ def approx_unique_customers_by_month(
     )
 
 
+def payment_mix_by_month(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders, payment rows, paid value and mean instalments per purchase
+    month and payment type (NULL month when the order is unknown, NULL type
+    its own row). Payments are first reduced per order, so an order paying
+    twice with one type counts once among that type's orders."""
+    months = orders.select("order_id", F.date_format("order_purchase_timestamp", "yyyy-MM").alias("order_year_month"))
+    per_order = (
+        payments.join(months, "order_id", "left")
+        .groupBy("order_year_month", "payment_type", "order_id")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.sum("payment_value").alias("_value"),
+            F.sum("payment_installments").alias("_inst_sum"),
+            F.count("payment_installments").alias("_inst_rows"),
+        )
+    )
+    return (
+        per_order.groupBy("order_year_month", "payment_type")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("_rows").alias("payments"),
+            F.sum("_value").cast("decimal(20,2)").alias("paid_value"),
+            ratio(F.sum("_inst_sum"), F.sum("_inst_rows")).alias("avg_installments"),
+        )
+    )
+
+
 # ------------------------------------------------------------------ sellers
 
 

@@ -216,3 +216,11 @@ SELECT CAST(isodow(order_purchase_timestamp) AS INTEGER) AS weekday,
        count(DISTINCT order_id) AS total_orders,
        CAST(sum(price) AS DOUBLE) / count(DISTINCT order_id) AS avg_ticket
 FROM sales_lines GROUP BY 1, 2"""
+
+PAYMENT_MIX_BY_MONTH_SQL = """
+SELECT strftime(o.order_purchase_timestamp, '%Y-%m') AS order_year_month, p.payment_type,
+       count(DISTINCT p.order_id) AS orders, count(*) AS payments,
+       sum(p.payment_value) AS paid_value,
+       avg(p.payment_installments) AS avg_installments
+FROM order_payments p LEFT JOIN order_headers o ON o.order_id = p.order_id
+GROUP BY 1, 2"""

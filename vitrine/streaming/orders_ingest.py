@@ -88,3 +88,8 @@ def start_orders_ingest(
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     """The ingested rows, source columns only."""
     return spark.read.parquet(path).select(*ORDER_HEADERS.columns)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined rows: source columns and the reason."""
+    return spark.read.parquet(path).select(*ORDER_HEADERS.columns, "reason")
