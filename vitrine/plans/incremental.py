@@ -92,10 +92,12 @@ class DailyIngest:
         if span is None or span["hi"] is None:
             return 0
         batch = rows.where(F.col(self.day_column) <= F.lit(span["hi"]))
-        # Range-partitioning by day gives each task a run of consecutive days
-        # (a large day is split across tasks by the sampled bounds), so each
-        # day partition is written as a few files rather than one per task.
-        batch = batch.repartitionByRange(self.day_column).sortWithinPartitions(self.day_column)
+        # Range-partitioning by (day, row key) gives each task a run of
+        # consecutive days, so a day partition is written as a few files
+        # rather than one per input task; the second key lets the sampled
+        # bounds split a day holding a large share of the rows across tasks.
+        spread = [c for c in source.columns if c != self.ts_column][:1]
+        batch = batch.repartitionByRange(self.day_column, *spread).sortWithinPartitions(self.day_column)
         _overwrite_partitions(batch, self.path, self.day_column)
         self._commit(span["hi"])
         return int(span["n"])
