@@ -92,3 +92,21 @@ def test_month_refresh_rewrites_only_changed_months(spark, tmp_path, data_root):
     full = SellerMonthMart.build(current).drop("_gold_processed_at")
     assert _same(mart.read().drop("_gold_processed_at").select(*full.columns), full)
     assert mart.refresh(current, current) == []
+
+
+def test_month_refresh_clears_a_month_left_without_rows(spark, tmp_path, data_root):
+    src = SourceTables(spark, str(data_root / "sf0.01"))
+    current = {t: src.get(t) for t in ("order_headers", "order_items", "order_reviews", "sellers")}
+    month = F.date_format("order_purchase_timestamp", "yyyy-MM")
+    # Made-up change: every order of one month is cancelled after the first build.
+    cancelled = dict(current)
+    cancelled["order_headers"] = current["order_headers"].withColumn(
+        "order_status", F.when(month == "2022-03", F.lit("canceled")).otherwise(F.col("order_status"))
+    )
+    mart = SellerMonthMart(LayerStore(spark, str(tmp_path / "w")))
+    mart.write_full(current)
+    assert mart.read().where(F.col("order_year_month") == "2022-03").count() > 0
+    assert mart.refresh(current, cancelled) == ["2022-03"]
+    assert mart.read().where(F.col("order_year_month") == "2022-03").count() == 0
+    full = SellerMonthMart.build(cancelled).drop("_gold_processed_at")
+    assert _same(mart.read().drop("_gold_processed_at").select(*full.columns), full)

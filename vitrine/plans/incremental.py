@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.rollups import rollup_reviews
@@ -250,7 +250,18 @@ class SellerMonthMart:
         if not months:
             return []
         month_df = self.spark.createDataFrame([(m,) for m in months], "order_year_month string")
-        _overwrite_partitions(self.build(current, month_df), self.path, "order_year_month")
+        rebuilt = self.build(current, month_df)
+        # The months actually written, observed during the write (one entry
+        # per calendar month at most).
+        seen = Observation("seller_months_written")
+        observed = rebuilt.observe(seen, F.collect_set("order_year_month").alias("months"))
+        _overwrite_partitions(observed, self.path, "order_year_month")
+        written = set(seen.get["months"] or [])
+        # A changed month with no rows left: dynamic overwrite leaves such a
+        # partition alone, so replace its contents with an empty file.
+        empty = rebuilt.drop("order_year_month").limit(0)
+        for month in sorted(set(months) - written):
+            empty.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/order_year_month={month}")
         return sorted(months)
 
     def read(self) -> DataFrame:
