@@ -118,3 +118,19 @@ def test_durations_ignore_session_zone(spark):
         assert row[2] == "2021-03"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_queries_do_not_depend_on_session_zone(spark, data_root):
+    from tests.oracle import assert_matches
+    from vitrine import jobs
+    from vitrine.plans import gold_sql, silver_sql
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    folder = data_root / "odd"
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        assert_matches(jobs.fact_orders(spark, str(folder)), silver_sql.FACT_ORDERS_SQL, folder)
+        assert_matches(jobs.mart_delivery(spark, str(folder)), gold_sql.MART_DELIVERY_SQL, folder)
+        assert_matches(jobs.fact_reviews(spark, str(folder)), silver_sql.FACT_REVIEWS_SQL, folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from vitrine import schemas
 from vitrine.operators import quality, rollups
 from vitrine.plans import dashboard, gold, incremental, refresh, silver
-from vitrine.session import apply_recommended_conf, warehouse_root
+from vitrine.session import warehouse_root
 from vitrine.sources.layers import LayerStore
 from vitrine.sources.tables import SourceTables
 
 
 def _sources(spark: SparkSession, source_dir: str) -> SourceTables:
-    apply_recommended_conf(spark)
     return SourceTables(spark, source_dir)
 
 

@@ -17,8 +17,9 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 # Settings the package's plans are written for: adaptive execution (runtime
-# broadcast of small sides, partition coalescing, skew-join splitting),
-# zone-free timestamps pinned to UTC.
+# broadcast of small sides, partition coalescing, skew-join splitting) and
+# zone-free timestamps. Results do not depend on the session time zone (all
+# event times are timestamp_ntz); UTC only fixes how processing instants print.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
