@@ -71,6 +71,9 @@ DASHBOARD = [
     "daily_sales_calendar",
     "sales_by_weekday",
     "payment_mix_by_month",
+    "review_answer_sla",
+    "freight_share_by_route",
+    "customer_cohorts",
 ]
 for _name in DASHBOARD:
     CASES[_name] = (getattr(jobs, _name), getattr(dashboard_sql, _name.upper() + "_SQL"))

@@ -393,6 +393,28 @@ def payment_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.payment_mix_by_month(src.order_payments, src.order_headers)
 
 
+def review_answer_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of reviews answered within 24, 48 and 72 hours per review month."""
+    return dashboard.review_answer_sla(silver.fact_reviews(_sources(spark, source_dir).order_reviews))
+
+
+def freight_share_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items, orders, revenue, freight and freight share per delivery route."""
+    src = _sources(spark, source_dir)
+    return dashboard.freight_share_by_route(
+        silver.order_measures(src.order_headers),
+        src.order_items,
+        silver.customer_keys(src.customers),
+        silver.dim_sellers(src.sellers),
+    )
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People by first-purchase month with their 30/90/180-day repeat shares."""
+    src = _sources(spark, source_dir)
+    return dashboard.customer_cohorts(silver.order_measures(src.order_headers), silver.customer_keys(src.customers))
+
+
 def tier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seller-months, sellers, on-time rate, score and revenue per tier."""
     return dashboard.tier_summary(_performance(spark, source_dir))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions import DELAY_BUCKETS, delay_bucket, normalize_status
+from vitrine.functions import DELAY_BUCKETS, delay_bucket, delivery_route, elapsed_seconds, normalize_status, safe_share
 from vitrine.functions.classify import ratio
 from vitrine.plans.gold import SALES_STATUSES
 
@@ -351,6 +351,97 @@ def payment_mix_by_month(payments: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def review_answer_sla(reviews: DataFrame, hours: Sequence[int] = (24, 48, 72)) -> DataFrame:
+    """Per review month (of ``review_creation_date``; NULL one row) over
+    ``fact_reviews``: reviews, answered reviews, the share of answered ones
+    answered within each of ``hours``, and the mean response time."""
+    answered = F.col("response_time_hours").isNotNull()
+    within = [
+        ratio(F.count_if(answered & (F.col("response_time_hours") <= h)), F.count_if(answered)).alias(
+            f"within_{h}h"
+        )
+        for h in hours
+    ]
+    return reviews.groupBy(F.date_format("review_creation_date", "yyyy-MM").alias("review_month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(answered).alias("answered"),
+        *within,
+        F.avg("response_time_hours").alias("avg_response_hours"),
+    )
+
+
+def freight_share_by_route(
+    orders: DataFrame, items: DataFrame, keys: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """Items, orders, revenue, freight and freight's share of GMV per route
+    (seller state → customer state) over items of qualifying orders.
+
+    Items are first reduced per seller, customer state and order, so the
+    seller lookup joins aggregated rows: a seller holding a large share of
+    the items is combined map-side before it meets the seller dimension."""
+    located = (
+        orders.where(F.col("order_status").isin(*SALES_STATUSES))
+        .select("order_id", "customer_id")
+        .join(keys.select("customer_id", "customer_state"), "customer_id", "left")
+    )
+    per_seller = (
+        items.select("order_id", "seller_id", "price", "freight_value")
+        .join(located, "order_id", "inner")
+        .groupBy("seller_id", "customer_state", "order_id")
+        .agg(
+            F.count(F.lit(1)).alias("_items"),
+            F.sum("price").alias("_price"),
+            F.sum("freight_value").alias("_freight"),
+        )
+    )
+    routed = per_seller.join(sellers.select("seller_id", "seller_state"), "seller_id", "left").withColumn(
+        "delivery_route", delivery_route("seller_state", "customer_state")
+    )
+    per_order = routed.groupBy("delivery_route", "order_id").agg(
+        F.sum("_items").alias("_items"), F.sum("_price").alias("_price"), F.sum("_freight").alias("_freight")
+    )
+    return per_order.groupBy("delivery_route").agg(
+        F.sum("_items").alias("items"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_price").cast("decimal(20,2)").alias("revenue"),
+        F.sum("_freight").cast("decimal(20,2)").alias("freight"),
+        safe_share(F.sum("_freight"), F.sum("_price") + F.sum("_freight")).alias("freight_share"),
+    )
+
+
+def customer_cohorts(orders: DataFrame, keys: DataFrame, days: Sequence[int] = (30, 90, 180)) -> DataFrame:
+    """People by month of first qualifying purchase, with the share who
+    bought again (a strictly later qualifying order) within each of ``days``.
+
+    Two aggregations by person, each combined map-side: the first purchase,
+    then the earliest later purchase after joining orders to their person's
+    first one (a person with very many orders is a skewed key there, which
+    adaptive skew-join splitting handles)."""
+    bought = (
+        orders.where(F.col("order_status").isin(*SALES_STATUSES) & F.col("order_purchase_timestamp").isNotNull())
+        .select("customer_id", "order_purchase_timestamp")
+        .join(keys.select("customer_id", "customer_unique_id"), "customer_id", "inner")
+        .where(F.col("customer_unique_id").isNotNull())
+        .select("customer_unique_id", F.col("order_purchase_timestamp").alias("ts"))
+    )
+    first = bought.groupBy("customer_unique_id").agg(F.min("ts").alias("_first"))
+    later = (
+        bought.join(first, "customer_unique_id")
+        .where(F.col("ts") > F.col("_first"))
+        .groupBy("customer_unique_id")
+        .agg(F.min("ts").alias("_next"))
+    )
+    gap = elapsed_seconds("_first", "_next")
+    people = first.join(later, "customer_unique_id", "left").withColumn("_gap", gap)
+    return people.groupBy(F.date_format("_first", "yyyy-MM").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("people"),
+        *[
+            (F.count_if(F.col("_gap") <= d * 86400) / F.count(F.lit(1))).alias(f"repeat_{d}d")
+            for d in days
+        ],
+    )
+
+
 # ------------------------------------------------------------------ sellers
 
 

@@ -11,7 +11,10 @@ from vitrine.plans.gold_sql import (
     SALES_LINES,
 )
 from vitrine.plans.sql_fragments import (
+    CUSTOMER_KEYS,
     DIM_CUSTOMERS,
+    DIM_SELLERS,
+    ORDER_MEASURES,
     FACT_REVIEWS,
     delay_bucket,
     with_ctes,
@@ -224,3 +227,47 @@ SELECT strftime(o.order_purchase_timestamp, '%Y-%m') AS order_year_month, p.paym
        avg(p.payment_installments) AS avg_installments
 FROM order_payments p LEFT JOIN order_headers o ON o.order_id = p.order_id
 GROUP BY 1, 2"""
+
+REVIEW_ANSWER_SLA_SQL = with_ctes(FACT_REVIEWS) + """
+SELECT strftime(review_creation_date, '%Y-%m') AS review_month, count(*) AS reviews,
+       count(response_time_hours) AS answered,
+       CASE WHEN count(response_time_hours) > 0 THEN count(*) FILTER (WHERE response_time_hours <= 24)
+            * 1.0 / count(response_time_hours) END AS within_24h,
+       CASE WHEN count(response_time_hours) > 0 THEN count(*) FILTER (WHERE response_time_hours <= 48)
+            * 1.0 / count(response_time_hours) END AS within_48h,
+       CASE WHEN count(response_time_hours) > 0 THEN count(*) FILTER (WHERE response_time_hours <= 72)
+            * 1.0 / count(response_time_hours) END AS within_72h,
+       avg(response_time_hours) AS avg_response_hours
+FROM fact_reviews GROUP BY 1"""
+
+FREIGHT_SHARE_BY_ROUTE_SQL = with_ctes(ORDER_MEASURES, CUSTOMER_KEYS, DIM_SELLERS) + """
+SELECT concat_ws(' → ', s.seller_state, k.customer_state) AS delivery_route,
+       count(*) AS items, count(DISTINCT i.order_id) AS orders,
+       sum(i.price) AS revenue, sum(i.freight_value) AS freight,
+       CASE WHEN sum(i.price) + sum(i.freight_value) > 0
+            THEN CAST(sum(i.freight_value) AS DOUBLE) / CAST(sum(i.price) + sum(i.freight_value) AS DOUBLE)
+            ELSE 0.0 END AS freight_share
+FROM order_items i
+JOIN order_measures o ON o.order_id = i.order_id
+LEFT JOIN customer_keys k ON k.customer_id = o.customer_id
+LEFT JOIN dim_sellers s ON s.seller_id = i.seller_id
+WHERE o.order_status IN ('delivered', 'shipped', 'invoiced', 'approved')
+GROUP BY 1"""
+
+CUSTOMER_COHORTS_SQL = with_ctes(ORDER_MEASURES, CUSTOMER_KEYS) + """,
+bought AS (
+  SELECT k.customer_unique_id AS person, o.order_purchase_timestamp AS ts
+  FROM order_measures o JOIN customer_keys k ON k.customer_id = o.customer_id
+  WHERE o.order_status IN ('delivered', 'shipped', 'invoiced', 'approved')
+    AND o.order_purchase_timestamp IS NOT NULL AND k.customer_unique_id IS NOT NULL
+),
+firsts AS (SELECT person, min(ts) AS first_ts FROM bought GROUP BY person),
+nexts AS (
+  SELECT f.person, f.first_ts, min(b.ts) FILTER (WHERE b.ts > f.first_ts) AS next_ts
+  FROM firsts f JOIN bought b ON b.person = f.person GROUP BY f.person, f.first_ts
+)
+SELECT strftime(first_ts, '%Y-%m') AS cohort_month, count(*) AS people,
+       count(*) FILTER (WHERE date_diff('second', first_ts, next_ts) <= 30 * 86400) * 1.0 / count(*) AS repeat_30d,
+       count(*) FILTER (WHERE date_diff('second', first_ts, next_ts) <= 90 * 86400) * 1.0 / count(*) AS repeat_90d,
+       count(*) FILTER (WHERE date_diff('second', first_ts, next_ts) <= 180 * 86400) * 1.0 / count(*) AS repeat_180d
+FROM nexts GROUP BY 1"""
