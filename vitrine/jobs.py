@@ -219,11 +219,19 @@ def mart_sales_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales mart with the legacy order-total repetition and
     one-id-per-person customer lookup."""
     src = _sources(spark, source_dir)
+    items = rollups.item_summary(src.order_items).select(
+        "order_id", "total_items", "total_price", "total_freight"
+    )
+    payments = rollups.rollup_payments(src.order_payments).select(
+        "order_id", "total_payment_value", "max_installments"
+    )
+    orders = (
+        silver.order_measures(src.order_headers)
+        .join(items, "order_id", "left")
+        .join(payments, "order_id", "left")
+    )
     return gold.mart_sales_as_written(
-        _fact_orders(src),
-        silver.dim_customers(src.customers),
-        src.order_items,
-        _categories(src),
+        orders, silver.dim_customers(src.customers), src.order_items, _categories(src)
     )
 
 
