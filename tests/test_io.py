@@ -71,7 +71,7 @@ def test_load_source_csv_reports_missing_and_reloads(spark, tmp_path):
 
 
 def test_jdbc_round_trip_of_a_whole_table(spark, tmp_path, data_root):
-    from vitrine.sources.jdbc import replace_jdbc_table
+    from vitrine.sources.jdbc import append_jdbc, replace_jdbc_table
     from vitrine.sources.tables import read_source
 
     target = derby_target(str(tmp_path / "db"))
@@ -81,6 +81,8 @@ def test_jdbc_round_trip_of_a_whole_table(spark, tmp_path, data_root):
                      partition_column="order_item_id", bounds=(1, 10), num_partitions=3)
     assert written == items.count() == back.count()
     assert back.exceptAll(items).count() == 0 and items.exceptAll(back).count() == 0
+    append_jdbc(items.limit(5), target, "order_items", batch_size=2)
+    assert read_jdbc(spark, target, "order_items").count() == written + 5
 
 
 def test_layer_store_replaces_schema_and_registration(spark, tmp_path):

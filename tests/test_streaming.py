@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.sources.tables import SourceTables
 from vitrine.streaming.delivery_on_time import daily_on_time, start_delivery_on_time
-from vitrine.streaming.orders_ingest import read_ingested, rejection_reason, start_orders_ingest
+from vitrine.streaming.orders_ingest import read_ingested, read_quarantine, rejection_reason, start_orders_ingest
 from vitrine.streaming.review_nps import nps_by_review_month, start_review_nps
 
 
@@ -33,7 +33,7 @@ def test_orders_ingest_valid_plus_quarantine_is_input(spark, tmp_path, data_root
         wave.repartition(3).write.mode("append").parquet(incoming)
         _run(lambda: start_orders_ingest(spark, incoming, valid, bad, cp, max_files_per_trigger=2))
     got = read_ingested(spark, valid)
-    quarantined = spark.read.parquet(bad)
+    quarantined = read_quarantine(spark, bad)
     assert _same(got, orders.where(rejection_reason().isNull()))
     assert _same(got.unionByName(quarantined.select(*orders.columns)), orders)
     assert quarantined.where(F.col("reason").isNull()).count() == 0

@@ -48,13 +48,6 @@ def build_session(
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the plans expect on an existing session."""
-    for k, v in RECOMMENDED_CONF.items():
-        if k.startswith("spark.sql."):
-            spark.conf.set(k, v)
-
-
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
