@@ -38,6 +38,8 @@ SILVER_TABLES = (
     "fact_reviews",
 )
 GOLD_TABLES = ("mart_sales", "mart_delivery", "mart_satisfaction", "mart_seller_performance")
+# Intermediate shared by two marts; stored with the gold layer, not published.
+MAIN_ITEM_TABLE = "_order_main_item"
 
 
 @dataclass(frozen=True)
@@ -164,7 +166,7 @@ def gold_builders(
         return s("dim_products").select("product_id", "product_category_name_english")
 
     def main_items() -> DataFrame:
-        return main_item(s("fact_order_items"))
+        return store.read("gold", MAIN_ITEM_TABLE)
 
     return {
         "mart_sales": lambda: gold.mart_sales(
@@ -194,7 +196,12 @@ def gold_build(
     parallelism: int = 4,
     fail: bool = True,
 ) -> list[TableRun]:
-    """Build, store and register the four marts from stored silver tables."""
+    """Build, store and register the four marts from stored silver tables.
+
+    The main item of each order, needed by two marts, is aggregated from the
+    items fact once per run and stored next to the marts (unregistered), so
+    the largest fact is not aggregated twice."""
+    store.write(main_item(store.read("silver", "fact_order_items")), "gold", MAIN_ITEM_TABLE)
     runs = _run_all("gold", gold_builders(store, processed_at), store, parallelism)
     if fail and not all(r.ok for r in runs):
         raise LayerFailed("gold", runs)
