@@ -110,3 +110,17 @@ def test_month_refresh_clears_a_month_left_without_rows(spark, tmp_path, data_ro
     assert mart.read().where(F.col("order_year_month") == "2022-03").count() == 0
     full = SellerMonthMart.build(cancelled).drop("_gold_processed_at")
     assert _same(mart.read().drop("_gold_processed_at").select(*full.columns), full)
+
+
+def test_order_fact_from_merged_review_rollup(spark, tmp_path, data_root):
+    from vitrine.plans import silver
+
+    src = SourceTables(spark, str(data_root / "odd"))
+    rollup = ReviewRollup(LayerStore(spark, str(tmp_path / "w")))
+    rollup.merge(src.order_reviews)
+    direct = silver.fact_orders(src.order_headers, src.order_items, src.order_payments, src.order_reviews)
+    merged = silver.fact_orders(
+        src.order_headers, src.order_items, src.order_payments, None, review_rollup=rollup.read()
+    )
+    cols = ["order_id", "avg_review_score", "min_review_score"]
+    assert _same(direct.select(*cols), merged.select(*cols))
