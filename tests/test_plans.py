@@ -55,11 +55,14 @@ def test_no_python_or_cartesian(spark, data_root, name):
 
 def test_hot_key_reductions_combine_map_side(spark, data_root):
     src = SourceTables(spark, str(data_root / "sf0.001"))
-    for df in (silver.dim_geolocation(src.geolocation), silver.dim_customers(src.customers)):
-        plan = _plan(df)
-        # A partial aggregate feeds the exchange, the final one reads it.
-        assert "Partial" in df._jdf.queryExecution().executedPlan().treeString() or plan.count("Aggregate") >= 2
-        assert "Window" not in plan
+    people = _plan(silver.dim_customers(src.customers))
+    assert "partial_max" in people and "Window" not in people
+    geo = _plan(silver.dim_geolocation(src.geolocation))
+    # Points are reduced to distinct raw values by a map-side aggregate; the
+    # most-frequent pick is a window over those values, trimmed to one row
+    # per zip before its shuffle.
+    assert "partial_count" in geo and "partial_sum" in geo
+    assert "WindowGroupLimit" in geo
 
 
 def test_scans_prune_columns_and_push_filters(spark, data_root):

@@ -90,7 +90,7 @@ def _mart_delivery(src: SourceTables) -> DataFrame:
         None,
         silver.customer_keys(src.customers),
         silver.dim_sellers(src.sellers),
-        silver.dim_geolocation(src.geolocation),
+        silver.zip_coordinates(src.geolocation),
     )
 
 
