@@ -238,13 +238,19 @@ def zip_state_conflicts(geolocation: DataFrame) -> DataFrame:
     """Normalised zips whose points carry two or more distinct normalised
     states: the states, all points, and the points of the most frequent
     state (lowest state on a tie)."""
+    # Count points per raw spelling first (map-side), then normalise only
+    # the distinct spellings and merge their counts.
+    raw = geolocation.groupBy("geolocation_zip_code_prefix", "geolocation_state").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     per_state = (
-        geolocation.select(
+        raw.select(
             normalize_zip("geolocation_zip_code_prefix").alias("zip_code_prefix"),
             normalize_state("geolocation_state").alias("_state"),
+            "_n",
         )
         .groupBy("zip_code_prefix", "_state")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("_n").alias("_n"))
     )
     known = F.col("_state").isNotNull()
     per_zip = per_state.groupBy("zip_code_prefix").agg(
