@@ -13,11 +13,20 @@ from pyspark.sql import functions as F
 
 def rollup_items(items: DataFrame) -> DataFrame:
     """Per order: item rows, price and freight totals, distinct sellers and
-    distinct products (NULL ids not counted)."""
-    return items.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("total_items"),
-        F.sum("price").alias("total_price"),
-        F.sum("freight_value").alias("total_freight"),
+    distinct products (NULL ids not counted).
+
+    Items are first combined per order, seller and product (map-side, so
+    repeated purchases of one product collapse), and the two exact distinct
+    counts then expand only those combinations rather than every item row."""
+    per_pair = items.groupBy("order_id", "seller_id", "product_id").agg(
+        F.count(F.lit(1)).alias("_items"),
+        F.sum("price").alias("_price"),
+        F.sum("freight_value").alias("_freight"),
+    )
+    return per_pair.groupBy("order_id").agg(
+        F.sum("_items").alias("total_items"),
+        F.sum("_price").cast("decimal(20,2)").alias("total_price"),
+        F.sum("_freight").cast("decimal(20,2)").alias("total_freight"),
         F.count_distinct("seller_id").alias("total_sellers"),
         F.count_distinct("product_id").alias("total_products"),
     )
