@@ -1,7 +1,8 @@
 """Tokenizing many texts at once with a public tokenizer's own library.
 
 A byte-level tokenizer never forms a token across the border between a word
-and the white space after it. Texts are therefore cut there, each distinct
+and the white space after it, or between a letter and the comma, full stop or
+similar mark after it. Texts are therefore cut there, each distinct
 piece goes through the library once per worker, and the ids of a text are
 those of its pieces in order: the same ids as for the whole text. Tokenizers
 for which this does not hold get every text whole.
@@ -23,6 +24,9 @@ from vitrine.llm.words import Words, range_hashes
 #: Distinct pieces that a worker remembers before it starts anew.
 MAX_PIECES = 1 << 20
 _SLOTS = 1 << 21
+_MARKS = ",.;:!?"
+_IS_MARK = np.zeros(256, bool)
+_IS_MARK[list(_MARKS.encode())] = True
 
 
 class TokenizerFile:
@@ -69,7 +73,7 @@ def _load_pieces(content: bytes):
 
 def _splits_after_words(config: dict) -> bool:
     """Whether no token and no rule of the tokenizer reaches from a word into
-    the white space after it."""
+    the white space after it, or from a letter into the mark after it."""
     split = config.get("pre_tokenizer") or {}
     return (
         split.get("type") == "ByteLevel"
@@ -77,7 +81,7 @@ def _splits_after_words(config: dict) -> bool:
         and not split.get("add_prefix_space", True)
         and not config.get("normalizer")
         and all(
-            not (t["lstrip"] or t["rstrip"] or t["single_word"]) and not any(c.isspace() for c in t["content"])
+            not (t["lstrip"] or t["rstrip"] or t["single_word"]) and not any(c.isspace() or c in _MARKS for c in t["content"])
             for t in config.get("added_tokens", [])
         )
     )
@@ -139,7 +143,7 @@ class Encoder:
             keys, numbers, slot = keys[left], numbers[left], slot[left] + np.uint64(1) & np.uint64(_SLOTS - 1)
 
     def _cuts(self, words: Words) -> np.ndarray:
-        """Where pieces end: after each word and each text."""
+        """Where pieces end: after each word, each letter before a mark, and each text."""
         ends = words.texts.offsets[1:]
         if self.by_word:
             # No cut after white space beyond ASCII: it may form one token with what follows.
@@ -148,9 +152,11 @@ class Encoder:
             blank = (second == 0xC2) & ((last == 0x85) | (last == 0xA0))
             blank |= (third >= 0xE1) & (third <= 0xE3) & np.isin(second, [0x80, 0x81, 0x9A])
             blank |= last < 0x20
-            ends = np.concatenate([at[~blank], ends])
-        ends = np.unique(ends)
-        return ends[ends > 0]
+            mark = np.flatnonzero(_IS_MARK[data])
+            before = data[np.maximum(mark - 1, 0)] | 0x20
+            ends = np.concatenate([at[~blank], mark[(before >= ord("a")) & (before <= ord("z"))], ends])
+        ends = np.sort(ends)
+        return ends[np.diff(ends, prepend=0) > 0]
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the number of ids before each text."""
