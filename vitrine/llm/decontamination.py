@@ -32,7 +32,7 @@ RADIUS = 3
 #: Items that go to the tasks at once; more items take more passes.
 ITEMS_PER_PASS = 10_000
 
-_BLOCK_WORDS = 1 << 14
+_BLOCK_WORDS = 1 << 12
 
 
 def window_size(n_words: int) -> int:
@@ -41,14 +41,27 @@ def window_size(n_words: int) -> int:
     return max(fitting, default=min(n_words, SIZES[0]))
 
 
+def _window_sums(rows: np.ndarray, size: int) -> np.ndarray:
+    """Sum of every ``size`` consecutive rows of bits, from sums of 1, 2, 4, ... rows."""
+    n, at, width = len(rows) - size + 1, 0, 1
+    total = np.zeros((n, rows.shape[1]), np.uint8)
+    while True:
+        if size & width:
+            total += rows[at : at + n]
+            at += width
+        if 2 * width > size:
+            return total
+        rows = rows[:-width] + rows[width:]
+        width *= 2
+
+
 def fingerprints(hashes: np.ndarray, size: int) -> np.ndarray:
     """SimHash of every ``size`` consecutive word hashes."""
     out = []
     for at in range(0, len(hashes) - size + 1, _BLOCK_WORDS):
         part = hashes[at : at + _BLOCK_WORDS + size - 1]
-        votes = np.zeros((len(part) + 1, 64), np.int16)
-        np.cumsum(np.unpackbits(part.view(np.uint8)).reshape(-1, 64), axis=0, dtype=np.int16, out=votes[1:])
-        out.append(np.packbits((votes[size:] - votes[:-size]) * 2 > size, axis=1).view(np.uint64).ravel())
+        votes = _window_sums(np.unpackbits(part.view(np.uint8)).reshape(-1, 64), size)
+        out.append(np.packbits(votes > size // 2, axis=1).view(np.uint64).ravel())
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
