@@ -70,8 +70,9 @@ def policy_mask(policy: str) -> int:
     return sum(1 << rule.bit for rule in RULES if rule.name in POLICIES[policy])
 
 
-def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
-    words = Words.of(batch.column("text"))
+def _measure(column: pa.Array) -> list[pa.Array]:
+    """The measures of each text, in the order of ``MEASURES``."""
+    words, n = Words.of(column), len(column)
     texts, data = words.texts, words.texts.data
 
     at = words.windows(REPEAT_WINDOW)
@@ -84,7 +85,7 @@ def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
 
     begin, end, first = texts.runs(data != ord("\n"))
     filled = np.searchsorted(words.start, begin) < np.searchsorted(words.start, end)
-    line_text = np.repeat(np.arange(batch.num_rows), np.diff(first))[filled]
+    line_text = np.repeat(np.arange(n), np.diff(first))[filled]
     later, _ = repeated(range_hashes(data, begin, end)[filled] + mix(line_text.astype(np.uint64)))
 
     characters = (data & 0xC0) != 0x80
@@ -93,14 +94,19 @@ def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         "n_words": words.counts,
         "word_chars": texts.counts(characters & ~spaces),
         "n_symbols": texts.counts(_SYMBOLS[data]),
-        "n_lines": np.bincount(line_text, minlength=batch.num_rows),
-        "n_dup_lines": np.bincount(line_text[later], minlength=batch.num_rows),
+        "n_lines": np.bincount(line_text, minlength=n),
+        "n_dup_lines": np.bincount(line_text[later], minlength=n),
         "n_repeat_words": np.diff(np.searchsorted(covered, words.first)),
         "n_capitals": texts.counts((data >= ord("A")) & (data <= ord("Z"))),
         "n_exclamations": texts.counts(data == ord("!")),
     }
-    columns = [batch.column("doc_id"), *(pa.array(measured[name].astype(np.int64)) for name in MEASURES)]
-    return pa.record_batch(columns, ["doc_id", *MEASURES])
+    return [pa.array(measured[name].astype(np.int64)) for name in MEASURES]
+
+
+def _failed_rules() -> Column:
+    """The bits of all rules that a row of measures fails."""
+    bits = [F.when(F.expr(rule.fails), F.lit(1 << rule.bit)).otherwise(0) for rule in RULES]
+    return sum(bits[1:], bits[0]).cast("long")
 
 
 def rule_ledger(docs: DataFrame) -> DataFrame:
@@ -110,13 +116,13 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     A null or empty text has no words and fails ``few_words`` only. Rows with
     a null or repeated id are judged like any other; other columns are ignored.
     """
+
+    def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch([batch.column("doc_id"), *_measure(batch.column("text"))], ["doc_id", *MEASURES])
+
     schema = ", ".join(["doc_id long", *(f"{name} long" for name in MEASURES)])
-    bits = sum(
-        (F.when(F.expr(rule.fails), F.lit(1 << rule.bit)).otherwise(0) for rule in RULES[1:]),
-        F.when(F.expr(RULES[0].fails), F.lit(1 << RULES[0].bit)).otherwise(0),
-    )
-    measured = map_texts(docs.select(F.col("doc_id").cast("long"), "text"), _measure, schema)
-    return measured.withColumn("failed_rules", bits.cast("long"))
+    measured = map_texts(docs.select(F.col("doc_id").cast("long"), "text"), measure, schema)
+    return measured.withColumn("failed_rules", _failed_rules())
 
 
 def passes(policy: str = CURRENT_POLICY) -> Column:
@@ -124,6 +130,21 @@ def passes(policy: str = CURRENT_POLICY) -> Column:
     return F.col("failed_rules").bitwiseAND(F.lit(policy_mask(policy))) == 0
 
 
+def accepted_documents(docs: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
+    """The rows of ``docs`` that pass ``policy``, with all their columns, in
+    one pass and without a shuffle."""
+    # The columns travel as one, so that none can clash with a measure.
+    packed = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"), "text")
+    kind = packed.schema["row"].dataType.simpleString()
+
+    def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch([batch.column("row"), *_measure(batch.column("text"))], ["row", *MEASURES])
+
+    schema = ", ".join([f"row {kind}", *(f"{name} long" for name in MEASURES)])
+    measured = map_texts(packed, measure, schema).withColumn("failed_rules", _failed_rules())
+    return measured.where(passes(policy)).select("row.*")
+
+
 def ablations(ledger: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
     """Per rule of ``policy``: documents that fail it, documents that fail no
     other rule (leaving the rule out would keep them), and documents kept.
