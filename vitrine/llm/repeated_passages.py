@@ -103,13 +103,15 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     anchors = profile.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("anchors").alias("anchor"))
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = anchors.join(shared.where("low < high").select("anchor"), "anchor")
+    # Stored, so that the join deals both sides anew and Spark can split an anchor that very many documents hold.
+    shared = anchors.join(stored(shared.where("low < high").select("anchor"), "shared-anchors"), "anchor")
     shared = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
     windows = map_texts(texts.join(shared, "doc_id"), _windows, "window long, doc_id long, start int")
     windows = stored(windows, "windows")
 
     again = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    starts = windows.join(again.where("low < high"), "window").where("doc_id > low")
+    again = stored(again.where("low < high").select("window", "low"), "repeated-windows")
+    starts = windows.join(again, "window").where("doc_id > low")
     starts = starts.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     return starts.union(copies.select("doc_id", F.lit(None).cast("array<int>")))
 
