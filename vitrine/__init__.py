@@ -8,7 +8,7 @@ dashboard queries over the marts.
 
 Every builder is a function from DataFrames to a DataFrame made of Spark's own
 expressions, so Catalyst plans the whole job; I/O lives at the edges in
-``vitrine.sources`` and ``vitrine.plans.pipeline``.
+``vitrine.sources`` and ``vitrine.jobs``.
 """
 
 __version__ = "0.1.0"

@@ -41,8 +41,8 @@ def keep_one_per_key(
 def micros_since_epoch(ts: str | Column) -> Column:
     """Zone-free microseconds since 1970 of a ``timestamp_ntz``."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, c)
+    # Both parts read the wall clock; timestamp_diff would go through the session's zone.
+    return F.unix_timestamp(c) * 1_000_000 + F.date_format(c, "SSSSSS").cast("long")
 
 
 def latest_first(ts: str | Column) -> list[Column]:

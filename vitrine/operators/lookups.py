@@ -1,13 +1,12 @@
 """Lookups against reference tables.
 
-Joins carry no broadcast hints by default: Spark broadcasts a side only when
+Joins carry no broadcast hints: Spark broadcasts a side only when
 its size is known to be under ``spark.sql.autoBroadcastJoinThreshold`` (from
 file sizes when planning, from the measured shuffle output under adaptive
 execution) and otherwise keeps a sort-merge join, with skewed partitions
 split. That covers the small fixed tables (category translation) and the
 dimensions that grow with the data (customers, sellers, products, zip
-centroids) alike. ``broadcast_if_small`` is for callers that want to force a
-broadcast of a frame whose size Spark cannot estimate, after counting it.
+centroids) alike.
 """
 
 from __future__ import annotations
@@ -15,20 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a lookup table is broadcast after checking its size.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table has grown; past the bound the table is joined normally.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def translate_category(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Add ``product_category_name_english``: the translation of the exact

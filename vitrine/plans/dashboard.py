@@ -314,12 +314,13 @@ def approx_unique_customers_by_month(
 ) -> DataFrame:
     """Exact orders and an estimate of distinct buying persons per purchase
     month, from a mergeable sketch (HyperLogLog++) instead of a distinct
-    shuffle; ``orders`` are order measures (normalised status, month)."""
+    shuffle; ``orders`` are order measures (normalised status, month), one row
+    an order, so rows are counted and each month ships one sketch a task."""
     rows = orders.where(F.col("order_status").isin(*SALES_STATUSES)).join(
         keys.select("customer_id", "customer_unique_id"), "customer_id", "left"
     )
     return rows.groupBy("order_year_month").agg(
-        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("orders"),
         F.approx_count_distinct("customer_unique_id", rsd).cast("double").alias("approx_customers"),
     )
 

@@ -89,7 +89,7 @@ def _run_all(
             rows = store.write_and_register(df, layer, name)
             return TableRun(layer, name, True, rows, len(df.columns))
         except Exception as exc:  # reported per table; the layer fails after all ran
-            return TableRun(layer, name, False, 0, 0, f"{type(exc).__name__}: {exc}"[:500])
+            return TableRun(layer, name, False, 0, 0, f"{type(exc).__name__}: {exc}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(one, builders))

@@ -34,7 +34,6 @@ class SourceTable:
     source_name: str
     schema: StructType
     key: tuple[str, ...]
-    csv_multiline: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -174,7 +173,6 @@ ORDER_REVIEWS = SourceTable(
         ("review_answer_timestamp", TimestampNTZType()),
     ),
     (),
-    csv_multiline=True,
 )
 
 # Declaration order of the source database.

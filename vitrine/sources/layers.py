@@ -18,6 +18,10 @@ from pyspark.sql.types import StructType
 LAYERS = ("bronze", "silver", "gold")
 
 
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in schema.fields]
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -86,7 +90,7 @@ class LayerStore:
         schema = schema or self.read(layer, table).schema
         if self.spark.catalog.tableExists(name):
             same_place = (self._registered_location(name) or "").endswith(location.split("://")[-1])
-            if same_place and self.spark.table(name).columns == schema.fieldNames():
+            if same_place and _columns(self.spark.table(name).schema) == _columns(schema):
                 self.spark.sql(f"REFRESH TABLE {_quote(name)}")
                 return name
             self.spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
