@@ -41,8 +41,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files, and what they hold of each document."""
-    return tokenize(docs)
+    """Token files in the shuffled order of the mix, and what they hold of each document."""
+    return tokenize(docs, by_id=False)
 
 
 STAGES = [

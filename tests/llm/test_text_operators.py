@@ -173,6 +173,8 @@ def test_mix_meets_targets_and_shards_are_disjoint(spark, docs, empty):
     assert mix_sources(made, shards=4).count() == found.shards.map(len).sum()
     assert mix_quotas(docs).count() == docs.count()
     assert mix_sources(docs).columns == docs.columns
+    clashing = made.selectExpr("*", "1 AS shard", "2 AS shards", "3 AS plan_source", "4 AS row")
+    assert mix_sources(clashing, shards=4).where("shard + shards + plan_source + row = 10").count() == found.shards.map(len).sum()
     assert mix_quotas(empty).count() == mix_sources(empty).count() == 0
 
 

@@ -138,14 +138,20 @@ def mix_quotas(docs: DataFrame, shards: int = 16, weights: Weights = cycling_wei
 
 def mix_sources(docs: DataFrame, shards: int = 16, weights: Weights = cycling_weights, seed: int = 0) -> DataFrame:
     """The mix itself: rows of ``docs`` with all their columns, repeated as
-    often as taken, dealt to ``shards`` partitions and shuffled in each.
-    Accepts what ``mix_quotas`` accepts."""
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
-    sizes = stored(map_texts(rows, _sizes, "doc_id long, source string, size long"), "sizes")
-    plan = plan_mix(sizes, shards, weights, seed).select("source", "block", F.col("shards").alias("mix_shards"))
-    taken = _with_plan(docs, plan, seed).select(*docs.columns, F.posexplode("mix_shards").alias("mix_repeat", "mix_shard"))
-    place = F.xxhash64("doc_id", "mix_repeat", F.lit(seed + 1))
-    return taken.repartition(shards, "mix_shard").sortWithinPartitions("mix_shard", place).select(*docs.columns)
+    often as taken, shard after shard and shuffled in each.
+
+    A shard is a range of the output, not a task: Spark cuts the ranges into
+    as many partitions as it shuffles with, so a shard may grow with the
+    corpus. Accepts what ``mix_quotas`` accepts.
+    """
+    key = [F.col("doc_id").cast("long"), F.col("source").cast("string")]
+    sizes = stored(map_texts(docs.select(*key, "text"), _sizes, "doc_id long, source string, size long"), "sizes")
+    plan = plan_mix(sizes, shards, weights, seed).select("source", "block", "shards")
+    # The columns travel as one, so that none can clash with the plan's.
+    rows = docs.select(*key, F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"))
+    taken = _with_plan(rows, plan, seed).select("doc_id", "row", F.posexplode("shards").alias("repeat", "shard"))
+    order = ["shard", F.xxhash64("doc_id", "repeat", F.lit(seed + 1))]
+    return taken.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -108,10 +108,13 @@ class TokenFile:
         return [self.tokens(place) for place, i in enumerate(self.ids) if i == doc_id]
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int | None) -> DataFrame:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int | None, by_id: bool = True
+) -> DataFrame:
     """Encode ``docs`` (doc_id, text) in ascending order of id into files in
     ``folder``, one a task, and return the list of files: ``part`` (their
-    order), ``file``, ``n_docs`` and ``n_tokens``.
+    order), ``file``, ``n_docs`` and ``n_tokens``. Without ``by_id`` the rows
+    keep the order they come in, as a shuffled training mix needs.
 
     ``end_id`` is appended to every document. A null text counts as an empty
     one. Repeated rows are written as often as they come; rows without an id
@@ -140,7 +143,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     store, name = fs.FileSystem.from_uri(folder)
     store.create_dir(name, recursive=True)
-    rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    if by_id:
+        rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return stored(rows.mapInArrow(write, "part long, file string, n_docs long, n_tokens long"), "token-files")
 
 
@@ -178,8 +183,8 @@ def tokenized_corpus(spark: SparkSession, source_dir: str, tokenizer_path: str |
     return tokenize(documents(spark, source_dir), tokenizer_path)
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_path: str | None = None, by_id: bool = True) -> DataFrame:
     """Token files of ``docs`` in a new folder, read back."""
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = run_folder(docs.sparkSession, "tokens")
-    return read_token_files(write_token_files(docs, folder, tokenizer_path, end_id=2), folder)
+    return read_token_files(write_token_files(docs, folder, tokenizer_path, end_id=2, by_id=by_id), folder)
