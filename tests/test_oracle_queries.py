@@ -8,7 +8,7 @@ import pytest
 from tests.oracle import assert_matches
 from vitrine import jobs
 from vitrine.operators import quality_sql
-from vitrine.plans import dashboard_sql, gold_sql, refresh_sql, silver_sql
+from vitrine.plans import dashboard_sql, gold_sql, insights_sql, refresh_sql, silver_sql
 
 CASES = {
     "customer_keys": (jobs.customer_keys, silver_sql.CUSTOMER_KEYS_SQL),
@@ -78,6 +78,16 @@ DASHBOARD = [
 for _name in DASHBOARD:
     CASES[_name] = (getattr(jobs, _name), getattr(dashboard_sql, _name.upper() + "_SQL"))
 
+INSIGHTS = [
+    "seller_cohorts",
+    "seller_dispatch_delays",
+    "payment_reconciliation",
+    "customer_rfm",
+    "comment_words_by_sentiment",
+]
+for _name in INSIGHTS:
+    CASES[_name] = (getattr(jobs, _name), getattr(insights_sql, _name.upper() + "_SQL"))
+
 QUALITY = [
     "layer_summary",
     "null_profile",
