@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.rows import empty_tables, money, table
 from vitrine.plans.incremental import DailyIngest, ReviewRollup, SellerMonthMart
 from vitrine.sources.layers import LayerStore
 from vitrine.sources.tables import SourceTables
@@ -112,6 +113,25 @@ def test_month_refresh_clears_a_month_left_without_rows(spark, tmp_path, data_ro
     assert _same(mart.read().drop("_gold_processed_at").select(*full.columns), full)
 
 
+def test_month_refresh_covers_orders_without_a_purchase_date(spark, tmp_path):
+    # Made-up change: an undated order turns from canceled to delivered and back.
+    def tables(status: str) -> dict:
+        order = {"order_id": "o", "order_status": status}
+        item = {"order_id": "o", "order_item_id": 1, "seller_id": "s", "price": money(5), "freight_value": money(1)}
+        return empty_tables(spark) | {
+            "order_headers": table(spark, "order_headers", [order]),
+            "order_items": table(spark, "order_items", [item]),
+        }
+
+    canceled, delivered = tables("canceled"), tables("delivered")
+    mart = SellerMonthMart(LayerStore(spark, str(tmp_path / "w")))
+    mart.write_full(canceled)
+    assert mart.refresh(canceled, delivered) == [None]
+    assert [(r.seller_id, r.order_year_month) for r in mart.read().collect()] == [("s", None)]
+    assert mart.refresh(delivered, canceled) == [None]
+    assert mart.read().count() == 0
+
+
 def test_order_fact_from_merged_review_rollup(spark, tmp_path, data_root):
     from vitrine.plans import silver
 

@@ -58,11 +58,41 @@ def test_hot_key_reductions_combine_map_side(spark, data_root):
     people = _plan(silver.dim_customers(src.customers))
     assert "partial_max" in people and "Window" not in people
     geo = _plan(silver.dim_geolocation(src.geolocation))
-    # Points are reduced to distinct raw values by a map-side aggregate; the
-    # most-frequent pick is a window over those values, trimmed to one row
-    # per zip before its shuffle.
+    # The points are read once and reduced to distinct raw values by a map-side aggregate.
     assert "partial_count" in geo and "partial_sum" in geo
-    assert "WindowGroupLimit" in geo
+    assert geo.count("FileScan parquet") == 1
+
+
+def test_satisfaction_pages_scan_only_their_tables(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    summary = _plan(jobs.nps_summary(spark, folder))
+    assert summary.count("FileScan parquet") == 1 and "review_comment_message" not in summary
+    for page, other in ((jobs.nps_by_month, "order_headers"), (jobs.score_by_seller, "order_items")):
+        plan = _plan(page(spark, folder))
+        assert plan.count("FileScan parquet") == 2 and other in plan
+
+
+def test_a_product_with_most_items_is_split(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "4k",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        products = spark.range(20_000).selectExpr("cast(id as string) product_id", "'a' product_category_name")
+        translation = spark.createDataFrame([("a", "b")], "product_category_name string, product_category_name_english string")
+        items = spark.range(0, 100_000, 1, 8).selectExpr("id", "cast(if(id % 5 < 3, 7, id % 20000) as string) product_id")
+        joined = items.join(silver.product_categories(products, translation), "product_id", "left")
+        assert len(joined.collect()) == 100_000
+        assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_scans_prune_columns_and_push_filters(spark, data_root):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine import schemas
 from vitrine.operators import quality, rollups
-from vitrine.plans import dashboard, gold, incremental, refresh, silver
+from vitrine.plans import dashboard, gold, incremental, insights, refresh, silver
 from vitrine.session import warehouse_root
 from vitrine.sources.layers import LayerStore
 from vitrine.sources.tables import SourceTables
@@ -65,6 +65,18 @@ def _orders_with_reviews(src: SourceTables) -> DataFrame:
     )
 
 
+def _main_items(src: SourceTables) -> DataFrame:
+    """Seller, product and English category of each order's first item."""
+    main = rollups.main_item(src.order_items)
+    cats = _categories(src).withColumnRenamed("product_id", "main_product_id")
+    return main.join(cats, "main_product_id", "left").select(
+        "order_id",
+        "main_seller_id",
+        "main_product_id",
+        F.col("product_category_name_english").alias("main_category"),
+    )
+
+
 def _fact_orders(src: SourceTables) -> DataFrame:
     return silver.fact_orders(
         src.order_headers, src.order_items, src.order_payments, src.order_reviews
@@ -189,15 +201,7 @@ def order_review_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_main_item(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order: seller, product and English category of its first item."""
-    src = _sources(spark, source_dir)
-    main = rollups.main_item(src.order_items)
-    cats = _categories(src).withColumnRenamed("product_id", "main_product_id")
-    return main.join(cats, "main_product_id", "left").select(
-        "order_id",
-        "main_seller_id",
-        "main_product_id",
-        F.col("product_category_name_english").alias("main_category"),
-    )
+    return _main_items(_sources(spark, source_dir))
 
 
 # ------------------------------------------------------------------- marts
@@ -284,8 +288,10 @@ def _delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return _mart_delivery(_sources(spark, source_dir))
 
 
-def _satisfaction(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _mart_satisfaction(_sources(spark, source_dir))
+def _scores(src: SourceTables, by_order: DataFrame | None = None) -> DataFrame:
+    """Scored reviews with only the order columns that a page reads."""
+    scores = silver.review_scores(src.order_reviews)
+    return gold.scored_reviews(scores if by_order is None else scores.join(by_order, "order_id", "left"))
 
 
 def _performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,22 +329,25 @@ def delivery_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nps_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """NPS with class counts over all reviews."""
-    return dashboard.nps_summary(_satisfaction(spark, source_dir))
+    return dashboard.nps_summary(_scores(_sources(spark, source_dir)))
 
 
 def nps_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """NPS with class counts per purchase month."""
-    return dashboard.nps_by_month(_satisfaction(spark, source_dir))
+    src = _sources(spark, source_dir)
+    return dashboard.nps_by_month(_scores(src, silver.order_measures(src.order_headers).select("order_id", "order_year_month")))
 
 
 def score_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review count, mean score and NPS per main category."""
-    return dashboard.score_by_category(_satisfaction(spark, source_dir))
+    src = _sources(spark, source_dir)
+    return dashboard.score_by_category(_scores(src, _main_items(src).select("order_id", "main_category")))
 
 
 def score_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review count, mean score and detractor share per main seller."""
-    return dashboard.score_by_seller(_satisfaction(spark, source_dir))
+    src = _sources(spark, source_dir)
+    return dashboard.score_by_seller(_scores(src, rollups.main_item(src.order_items).select("order_id", "main_seller_id")))
 
 
 def score_by_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -349,12 +358,14 @@ def score_by_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_by_delay_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review count, mean score and NPS per delay bucket."""
-    return dashboard.score_by_delay_bucket(_satisfaction(spark, source_dir))
+    src = _sources(spark, source_dir)
+    return dashboard.score_by_delay_bucket(_scores(src, silver.order_measures(src.order_headers).select("order_id", "delay_days")))
 
 
 def delay_score_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pearson correlation of delivery delay with review score."""
-    return dashboard.delay_score_correlation(_satisfaction(spark, source_dir))
+    src = _sources(spark, source_dir)
+    return dashboard.delay_score_correlation(_scores(src, silver.order_measures(src.order_headers).select("order_id", "delay_days")))
 
 
 def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -423,6 +434,37 @@ def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.customer_cohorts(silver.order_measures(src.order_headers), silver.customer_keys(src.customers))
 
 
+def seller_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers by month of first sale with the shares still selling later."""
+    src = _sources(spark, source_dir)
+    return insights.seller_cohorts(src.order_items, silver.order_measures(src.order_headers))
+
+
+def seller_dispatch_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late handovers and late deliveries per seller."""
+    src = _sources(spark, source_dir)
+    return insights.seller_dispatch_delays(src.order_items, silver.order_measures(src.order_headers))
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose payments do not equal prices plus freight."""
+    src = _sources(spark, source_dir)
+    return insights.payment_reconciliation(
+        src.order_items, src.order_payments, silver.order_measures(src.order_headers)
+    )
+
+
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and spend of every buyer, each scored from 1 to 5."""
+    src = _sources(spark, source_dir)
+    return insights.customer_rfm(silver.order_measures(src.order_headers), src.order_items, src.customers)
+
+
+def comment_words_by_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of review comments with their use by sentiment."""
+    return insights.comment_words_by_sentiment(silver.fact_reviews(_sources(spark, source_dir).order_reviews))
+
+
 def tier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seller-months, sellers, on-time rate, score and revenue per tier."""
     return dashboard.tier_summary(_performance(spark, source_dir))

@@ -414,26 +414,22 @@ def customer_cohorts(orders: DataFrame, keys: DataFrame, days: Sequence[int] = (
     """People by month of first qualifying purchase, with the share who
     bought again (a strictly later qualifying order) within each of ``days``.
 
-    Two aggregations by person, each combined map-side: the first purchase,
-    then the earliest later purchase after joining orders to their person's
-    first one (a person with very many orders is a skewed key there, which
-    adaptive skew-join splitting handles)."""
+    Of each person's distinct purchase times only the first two matter. Every
+    task keeps two a person before rows are dealt by person, so one with very
+    many orders stays small."""
     bought = (
         orders.where(F.col("order_status").isin(*SALES_STATUSES) & F.col("order_purchase_timestamp").isNotNull())
-        .select("customer_id", "order_purchase_timestamp")
-        .join(keys.select("customer_id", "customer_unique_id"), "customer_id", "inner")
-        .where(F.col("customer_unique_id").isNotNull())
-        .select("customer_unique_id", F.col("order_purchase_timestamp").alias("ts"))
-    )
-    first = bought.groupBy("customer_unique_id").agg(F.min("ts").alias("_first"))
-    later = (
-        bought.join(first, "customer_unique_id")
-        .where(F.col("ts") > F.col("_first"))
-        .groupBy("customer_unique_id")
-        .agg(F.min("ts").alias("_next"))
-    )
-    gap = elapsed_seconds("_first", "_next")
-    people = first.join(later, "customer_unique_id", "left").withColumn("_gap", gap)
+        .select("customer_id", F.col("order_purchase_timestamp").alias("ts"))
+        .join(keys.where(F.col("customer_unique_id").isNotNull()), "customer_id")
+        .select("customer_unique_id", "ts")
+        .distinct()
+    )
+    by_time = Window.partitionBy("customer_unique_id").orderBy("ts")
+    two = bought.withColumn("_rank", F.row_number().over(by_time)).where("_rank <= 2")
+    people = two.groupBy("customer_unique_id").agg(
+        F.min("ts").alias("_first"), F.max(F.when(F.col("_rank") == 2, F.col("ts"))).alias("_next")
+    )
+    people = people.withColumn("_gap", elapsed_seconds("_first", "_next"))
     return people.groupBy(F.date_format("_first", "yyyy-MM").alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("people"),
         *[

@@ -419,6 +419,13 @@ def mart_satisfaction(
     )
 
 
+def scored_reviews(reviews: DataFrame) -> DataFrame:
+    """Reviews with the satisfaction mart's NPS columns, for pages that need
+    neither its texts nor its lookups."""
+    category = nps_category("review_score")
+    return reviews.withColumns({"nps_category": category, "nps_score_contribution": nps_contribution(category)})
+
+
 # ----------------------------------------------------- mart_seller_performance
 
 

@@ -199,7 +199,8 @@ def order_fingerprints(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def changed_months(previous: Mapping[str, DataFrame], current: Mapping[str, DataFrame]) -> DataFrame:
     """Purchase months holding a new, changed or removed order (both its old
-    and new month when the purchase date moved)."""
+    and new month when the purchase date moved); NULL stands for orders without
+    a purchase date."""
     old = order_fingerprints(previous).select(
         "order_id", F.col("order_year_month").alias("_old_month"), F.col("fingerprint").alias("_old")
     )
@@ -207,8 +208,17 @@ def changed_months(previous: Mapping[str, DataFrame], current: Mapping[str, Data
         "order_id", F.col("order_year_month").alias("_new_month"), F.col("fingerprint").alias("_new")
     )
     diff = old.join(new, "order_id", "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new")))
-    months = diff.select(F.explode(F.array("_old_month", "_new_month")).alias("order_year_month"))
-    return months.where(F.col("order_year_month").isNotNull()).distinct()
+    # An order that one side lacks has no month there.
+    known = F.array_compact(F.array(F.when(F.col("_old").isNotNull(), 1), F.when(F.col("_new").isNotNull(), 2)))
+    return diff.select(
+        F.explode(F.transform(known, lambda k: F.when(k == 1, F.col("_old_month")).otherwise(F.col("_new_month")))).alias(
+            "order_year_month"
+        )
+    ).distinct()
+
+
+#: How the files name the partition of rows without a month.
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SellerMonthMart:
@@ -232,7 +242,8 @@ class SellerMonthMart:
             rollup_reviews(tables["order_reviews"]), "order_id", "left"
         )
         if months is not None:
-            orders = orders.join(F.broadcast(months), "order_year_month", "left_semi")
+            same = orders["order_year_month"].eqNullSafe(months["order_year_month"])
+            orders = orders.join(F.broadcast(months), same, "left_semi")
         return gold.mart_seller_performance(
             tables["order_items"], orders, silver.dim_sellers(tables["sellers"])
         )
@@ -240,9 +251,10 @@ class SellerMonthMart:
     def write_full(self, tables: Mapping[str, DataFrame]) -> None:
         self.build(tables).write.mode("overwrite").partitionBy("order_year_month").parquet(self.path)
 
-    def refresh(self, previous: Mapping[str, DataFrame], current: Mapping[str, DataFrame]) -> list[str]:
+    def refresh(self, previous: Mapping[str, DataFrame], current: Mapping[str, DataFrame]) -> list[str | None]:
         """Recompute and replace only the months containing a new or changed
-        order; other months' files are not rewritten. Returns the months.
+        order; other months' files are not rewritten. Returns the months, NULL
+        (orders without a purchase date) last.
 
         The changed months are a short list (one entry per calendar month),
         collected to drive the broadcast semi-join and to report."""
@@ -254,15 +266,15 @@ class SellerMonthMart:
         # The months actually written, observed during the write (one entry
         # per calendar month at most).
         seen = Observation("seller_months_written")
-        observed = rebuilt.observe(seen, F.collect_set("order_year_month").alias("months"))
+        observed = rebuilt.observe(seen, F.collect_set(F.coalesce("order_year_month", F.lit(_NO_MONTH))).alias("months"))
         _overwrite_partitions(observed, self.path, "order_year_month")
         written = set(seen.get["months"] or [])
         # A changed month with no rows left: dynamic overwrite leaves such a
         # partition alone, so replace its contents with an empty file.
         empty = rebuilt.drop("order_year_month").limit(0)
-        for month in sorted(set(months) - written):
+        for month in sorted({m or _NO_MONTH for m in months} - written):
             empty.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/order_year_month={month}")
-        return sorted(months)
+        return sorted(months, key=lambda m: (m is None, m or ""))
 
     def read(self) -> DataFrame:
         """The stored mart, in the scorecard's column order (the partition
