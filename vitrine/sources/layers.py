@@ -53,6 +53,8 @@ class LayerStore:
         obs = Observation(f"{layer}_{table}_rows")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.format(self.fmt).mode("overwrite")
+        if self.fmt == "delta":  # which otherwise refuses a changed schema
+            writer = writer.option("overwriteSchema", "true")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(layer, table))
