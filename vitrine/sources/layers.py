@@ -2,20 +2,27 @@
 (gold) tables kept as files under one root, and registered in the session
 catalog as ``<layer>_<table>``.
 
-Writing replaces a table's data and schema whole. The written row count is
+Writing replaces a table's data and schema whole: the new version goes to a
+folder of its own and becomes current once it is complete, so whoever reads
+the table meanwhile, or still holds an earlier result, sees one whole version.
+Earlier versions stay until the caller clears them. The written row count is
 collected with ``DataFrame.observe`` during the write itself, so a table is
 never computed a second time just to count it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold")
+#: Start of the names of version folders; the time of writing follows.
+VERSION = "version-"
 
 
 def _columns(schema: StructType) -> list[tuple[str, str]]:
@@ -26,6 +33,11 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _escape(text: str) -> str:
+    """``text`` for use inside a single-quoted SQL string."""
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 class LayerStore:
     """Tables of every layer under ``root`` in ``fmt`` (Parquet by default)."""
 
@@ -37,6 +49,22 @@ class LayerStore:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def _hadoop(self, path: str):
+        """The file system of ``path`` and the path as it takes it."""
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def location(self, layer: str, table: str) -> str:
+        """The folder of the table's current version: the last one written
+        completely, or the table's own folder where there are no versions."""
+        fs, folder = self._hadoop(self.path(layer, table))
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        for name in sorted((n for n in names if n.startswith(VERSION)), reverse=True):
+            version = f"{self.path(layer, table)}/{name}"
+            if fs.exists(self._hadoop(f"{version}/_SUCCESS")[1]):
+                return version
+        return self.path(layer, table)
+
     @staticmethod
     def registered_name(layer: str, table: str) -> str:
         return f"{layer}_{table}"
@@ -52,12 +80,14 @@ class LayerStore:
         number of rows written."""
         obs = Observation(f"{layer}_{table}_rows")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.format(self.fmt).mode("overwrite")
-        if self.fmt == "delta":  # which otherwise refuses a changed schema
-            writer = writer.option("overwriteSchema", "true")
+        writer, path = observed.write.format(self.fmt), self.path(layer, table)
+        if self.fmt == "delta":  # keeps versions itself, and otherwise refuses a changed schema
+            writer = writer.mode("overwrite").option("overwriteSchema", "true")
+        else:
+            path += f"/{VERSION}{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}-{uuid.uuid4().hex[:8]}"
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(layer, table))
+        writer.save(path)
         return int(obs.get["rows"])
 
     def read(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame:
@@ -66,33 +96,23 @@ class LayerStore:
         reader = self.spark.read.format(self.fmt)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(self.path(layer, table))
+        return reader.load(self.location(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(jpath))
-
-    def _registered_location(self, name: str) -> str | None:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
-        for r in rows:
-            if r[0] == "Location":
-                return str(r[1]).rstrip("/")
-        return None
+        fs, folder = self._hadoop(self.path(layer, table))
+        return bool(fs.exists(folder))
 
     def register(self, layer: str, table: str, schema: StructType | None = None) -> str:
-        """Expose ``layer/table`` in SQL as ``<layer>_<table>`` over its stored
-        location (no copy). A registration pointing elsewhere or whose columns
-        no longer match the files is dropped and recreated; a matching one is
-        refreshed so it sees the files just written. ``schema`` is the
-        written schema, when known."""
+        """Expose the current version of ``layer/table`` in SQL as
+        ``<layer>_<table>`` (no copy). A registration with the same columns is
+        pointed at that version in one step; one whose columns no longer match
+        is dropped and recreated. ``schema`` is the written schema, when known."""
         name = self.registered_name(layer, table)
-        location = self.path(layer, table)
+        location = self.location(layer, table)
         schema = schema or self.read(layer, table).schema
         if self.spark.catalog.tableExists(name):
-            same_place = (self._registered_location(name) or "").endswith(location.split("://")[-1])
-            if same_place and _columns(self.spark.table(name).schema) == _columns(schema):
+            if _columns(self.spark.table(name).schema) == _columns(schema):
+                self.spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{_escape(location)}'")
                 self.spark.sql(f"REFRESH TABLE {_quote(name)}")
                 return name
             self.spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
