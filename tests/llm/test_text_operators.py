@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+from vitrine.llm.components import connected_components
 from vitrine.llm.decontamination import benchmark_leaks
 from vitrine.llm.licenses import license_passages, patience
 from vitrine.llm.main_text import Page, extract_main_text, train_extractor
@@ -90,6 +91,15 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_chains_in_any_order_are_one_component(spark):
+    rng = np.random.default_rng(6)
+    many = [(100 * i + rng.permutation(rng.integers(5, 13))).tolist() for i in range(1, 200)]
+    for chains in ([[1, 4, 3, 5, 2]], many):
+        edges = [edge for chain in chains for edge in zip(chain, chain[1:])]
+        found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+        assert sorted(map(tuple, found)) == sorted((node, min(chain)) for chain in chains for node in chain)
+
+
 def test_links_that_a_hub_misses_are_found(spark):
     # Copies of copies: neighbours resemble each other, distant ones do not.
     words, rows = _prose(5, 150), []

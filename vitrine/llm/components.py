@@ -30,7 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = links.groupBy("a").agg(F.min("b").alias("m"))
         smaller = links.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = stored(smaller.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
-        if links.join(links.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
+        # A star is complete once its nodes have one link each and none leads to them.
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into"))
+        ends = ends.union(links.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+        if ends.where("out > 1 or out = 1 and into = 1").isEmpty():
             break
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
