@@ -111,6 +111,25 @@ def test_links_that_a_hub_misses_are_found(spark):
     assert {row.component_id for row in found} == {0}
 
 
+def test_links_between_variants_of_a_form_are_found(spark):
+    # One text with nine places of four variants each: most pairs share buckets, few are linked.
+    rng, form = np.random.default_rng(7), _prose(7, 100)
+    texts = {i: list(form) for i in range(600)}
+    for words in texts.values():
+        for place in range(9, 99, 10):
+            words[place] = f"v{rng.integers(4)}"
+    sets = {i: {tuple(words[k : k + 5]) for k in range(96)} for i, words in texts.items()}
+    links = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    low, before = {i: i for i in sets}, None
+    while low != before:
+        before = dict(low)
+        for a, b in links:
+            low[a] = low[b] = min(low[a], low[b])
+    rows = [(i, " ".join(words)) for i, words in texts.items()]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in found} == low
+
+
 def test_repeated_passages_match_every_window(docs, empty):
     held: dict[tuple, int] = {}
     for i, text in _texts():

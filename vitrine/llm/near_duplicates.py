@@ -11,14 +11,16 @@ shingle sets are compared once, and within a bucket every member is compared
 with the bucket's hub, the member that meets the most others over all bands.
 Members that a hub does not link may still resemble each other. They then
 differ from the hub in a common shingle, which one of them has and the hub
-lacks or the other way round, and meet again by those shingles.
+lacks or the other way round, and meet again by those shingles. Members of a
+bucket that are in different groups even then are compared with all others that
+share one of their rarest shingles, as every pair that can be linked does.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
@@ -117,6 +119,38 @@ def _compared(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return both.mapInArrow(_compare(threshold), "node long, hub long, linked boolean, apart array<long>")
 
 
+def _unmet(rows: DataFrame, grouped: DataFrame, sets: DataFrame, compared: DataFrame, threshold: int) -> DataFrame:
+    """Pairs (node, hub) in buckets of several components that can still be
+    linked: they are in different components, were not ``compared`` and share
+    one of their rarest shingles.
+
+    Take a set's shingles from the rarest on. If two sets have enough in common
+    to be linked, so many of their shingles follow the first common one that it
+    is among the first 25% of the larger set and the first 14% of the smaller
+    (at a threshold of 75).
+    """
+    members = rows.select("bucket", "node").join(grouped.select("node", "component"), "node")
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    members = members.join(mixed.where("low < high"), "bucket").select("node", "component").distinct()
+    held = sets.join(members, "node").select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = held.join(held.groupBy("shingle").count().where("count > 1"), "shingle")
+    # Shingles that no other set has come first; they are not among these rows.
+    own = Window.partitionBy("node")
+    before = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("count", "shingle")) - 1
+    first = held.withColumn("before", before).where(F.col("before") * 100 <= F.col("size") * (100 - threshold))
+    first = stored(first.select("shingle", "node", "component", "size", "before"), "rarest")
+    small = first.where(F.col("before") * (100 + threshold) <= F.col("size") * (100 - threshold))
+    small = small.select("shingle", *(F.col(x).alias(f"small_{x}") for x in ("node", "component", "size", "before")))
+    pairs = first.join(small, "shingle").where("component != small_component and struct(small_size, small_node) < struct(size, node)")
+    pairs = pairs.where(F.col("small_size") * 100 >= F.col("size") * threshold)
+    # What comes before the first common shingle is in one of the sets only.
+    apart, every = F.col("before") + F.col("small_before"), F.col("size") + F.col("small_size")
+    pairs = pairs.where(apart * (100 + threshold) <= every * (100 - threshold))
+    pairs = pairs.select("node", F.col("small_node").alias("hub")).distinct()
+    known = compared.union(compared.select("hub", "node"))
+    return pairs.join(known, ["node", "hub"], "left_anti")
+
+
 def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): ``n_shingles``, the number of
     distinct five-word shingles, ``component_id``, the smallest id reachable
@@ -161,11 +195,20 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     again = rest.join(groups.where("n > 1 and not settled"), ["hub", "shingle"])
     again = again.select("node", F.explode(F.array_distinct("next")).alias("hub")).where("node != hub").distinct()
     again = again.join(pairs, ["node", "hub"], "left_anti")
+    again = stored(again, "pairs")
     second = _compared(again, sets, threshold)
 
     links = first.union(second).where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     components = connected_components(links)
-    named = nodes.join(components, "node", "left").select(*key, F.coalesce("component", "node").alias("component_id"))
+    grouped = nodes.join(components, "node", "left").select("node", *key, F.coalesce("component", "node").alias("component"))
+    grouped = stored(grouped, "grouped")
+
+    last = _compared(_unmet(rows, grouped, sets, pairs.union(again), threshold), sets, threshold)
+    joined = last.where("linked").select("node", "hub")
+    for end, name in (("node", "a"), ("hub", "b")):
+        joined = joined.join(grouped.select(F.col("node").alias(end), F.col("component").alias(name)), end)
+    merged = connected_components(joined.select("a", "b")).select(F.col("node").alias("component"), F.col("component").alias("into"))
+    named = grouped.join(merged, "component", "left").select(*key, F.coalesce("into", "component").alias("component_id"))
     return (
         profile.drop("bands")
         .join(named, key, "left")
