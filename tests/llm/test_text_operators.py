@@ -12,6 +12,7 @@ import pytest
 
 from vitrine.llm.components import connected_components
 from vitrine.llm.decontamination import benchmark_leaks
+from vitrine.llm.license_texts import NOTICES
 from vitrine.llm.licenses import license_passages, patience
 from vitrine.llm.main_text import Page, extract_main_text, train_extractor
 from vitrine.llm.layouts import training_page
@@ -226,6 +227,22 @@ def test_licenses_are_aligned(spark, docs, empty):
     assert license_passages(docs).count() == license_passages(empty).count() == 0
 
 
+def test_licenses_of_near_wording_are_told_apart(spark):
+    made = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+        "Licensed under the Apache License, Version 1.1.": None,
+        "Released under the Zebra License.": None,
+        "Licensed under CC BY-NC 2.0.": None,
+    }
+    made |= {text: name for name, texts in NOTICES.items() for text in texts}
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.license) for r in license_passages(rows).collect())
+    assert found == [(i, name) for i, name in enumerate(made.values()) if name]
+
+
 def test_grades_hold_on_unseen_texts(spark, docs, empty):
     def text(i):  # made up: one invented word marks abuse, another poor writing
         return " ".join([*_prose(i, 60), *(["vile", "blah!!", "fine"][i % 3 : i % 3 + 1] * 2)])

@@ -88,6 +88,25 @@ class _Templates:
             for place in sorted(range(len(length)), key=lambda i, n=length: (-n[i], i))[:3]:
                 self.keys.setdefault(self.words[number][place], []).append((number, place))
         self.lookup = np.array(sorted(self.keys), np.uint64)
+        #: For each template, the places of its name and version and of the words that tell it from a similar one.
+        self.telling: list[list[set[int]]] = []
+        for name, text in texts:
+            plain = [word.lower().strip(".,;:()\"") for word in text.split()]
+            named = [word in name.lower().split("-") or before == "version" for before, word in zip(["", *plain], plain, strict=False)]
+            self.telling.append([{place} for place, is_named in enumerate(named) if is_named])
+        for number, own in enumerate(self.words):
+            for other, rival in enumerate(self.words):
+                if self.names[number] != self.names[other]:
+                    rest = set(range(len(own))) - {place for _, place in patience(rival, own)}
+                    if rest and len(rest) <= len(own) / 2 and rest not in self.telling[number]:
+                        self.telling[number].append(rest)
+
+    def matches(self, number: int, pairs: list[tuple[int, int]], threshold: float) -> bool:
+        """Whether enough of a template is aligned, and of the words that tell it from others."""
+        if len(pairs) < threshold * len(self.words[number]):
+            return False
+        places = {place for _, place in pairs}
+        return all(len(rest & places) >= threshold * len(rest) for rest in self.telling[number])
 
 
 def license_passages(
@@ -97,7 +116,8 @@ def license_passages(
     ``coverage``, the share of the template found, at least ``threshold``, and
     where it stands (``start_word``, ``n_words``).
 
-    Of passages that overlap the one with most aligned words counts. Case and
+    Words that tell a licence from a similar one, such as its version, must be
+    among those found. Of passages that overlap the one with most aligned words counts. Case and
     punctuation around words do not matter. Null texts and texts without
     words hold none; rows with a null or repeated id are searched each by
     itself; other columns are ignored.
@@ -117,7 +137,7 @@ def license_passages(
                 low = max(int(words.first[text]), at - place - slack)
                 high = min(int(words.first[text + 1]), at - place + len(template) + slack)
                 pairs = patience(hashes[low:high].tolist(), template)
-                if len(pairs) >= threshold * len(template):
+                if templates.matches(number, pairs, threshold):
                     start, end = low + pairs[0][0], low + pairs[-1][0] + 1
                     found[text, start, end, number] = len(pairs)
         rows, taken = [], {}
