@@ -21,9 +21,9 @@ import pyarrow as pa
 
 from vitrine.llm.words import Words, range_hashes
 
-#: Distinct pieces that a worker remembers before it starts anew.
+#: Distinct pieces that a worker remembers before it starts anew; a single text
+#: with more of them gets tables of its own size.
 MAX_PIECES = 1 << 20
-_SLOTS = 1 << 21
 _MARKS = ",.;:!?"
 _IS_MARK = np.zeros(256, bool)
 _IS_MARK[list(_MARKS.encode())] = True
@@ -107,20 +107,22 @@ class Encoder:
         self.encode, self.by_word = encode, by_word
         self._clear()
 
-    def _clear(self) -> None:
-        self.keys = np.zeros(_SLOTS, np.uint64)
-        self.piece = np.zeros(_SLOTS, np.int32)  # 0: free
+    def _clear(self, room: int = MAX_PIECES) -> None:
+        slots = 1 << room.bit_length()
+        self.room, self.mask = room, np.uint64(slots - 1)
+        self.keys = np.zeros(slots, np.uint64)
+        self.piece = np.zeros(slots, np.int32)  # 0: free
         self.ids = np.zeros(1 << 16, np.uint32)
-        self.first = np.zeros(MAX_PIECES + 2, np.int64)
+        self.first = np.zeros(room + 2, np.int64)
         self.known = 0
 
     def _find(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key's piece, 0 if it is unknown."""
-        slot = keys & np.uint64(_SLOTS - 1)
+        slot = keys & self.mask
         found = self.piece[slot]
         left = np.flatnonzero((found > 0) & (self.keys[slot] != keys))
         while len(left):
-            slot[left] = slot[left] + np.uint64(1) & np.uint64(_SLOTS - 1)
+            slot[left] = slot[left] + np.uint64(1) & self.mask
             found[left] = self.piece[slot[left]]
             left = left[(found[left] > 0) & (self.keys[slot[left]] != keys[left])]
         return found
@@ -134,13 +136,13 @@ class Encoder:
         numbers = np.arange(self.known + 1, self.known + 1 + len(keys), dtype=np.int32)
         self.first[self.known + 1 : self.known + 2 + len(keys)] = first
         self.known += len(keys)
-        slot = keys & np.uint64(_SLOTS - 1)
+        slot = keys & self.mask
         while len(keys):
             free = self.piece[slot] == 0
             self.piece[slot[free]] = numbers[free]
             self.keys[slot[free]] = keys[free]
             left = self.piece[slot] != numbers  # taken before, or by another of these
-            keys, numbers, slot = keys[left], numbers[left], slot[left] + np.uint64(1) & np.uint64(_SLOTS - 1)
+            keys, numbers, slot = keys[left], numbers[left], slot[left] + np.uint64(1) & self.mask
 
     def _cuts(self, words: Words) -> np.ndarray:
         """Where pieces end: after each word, each letter before a mark, and each text."""
@@ -169,9 +171,9 @@ class Encoder:
         new = np.flatnonzero(found == 0)
         if len(new):
             fresh, at = np.unique(keys[new], return_index=True)
-            if self.known + len(fresh) > MAX_PIECES:
-                self._clear()
+            if self.known + len(fresh) > self.room:
                 fresh, at = np.unique(keys, return_index=True)
+                self._clear(max(MAX_PIECES, 2 * len(fresh)))
                 new = np.arange(len(keys))
             buffer = data.tobytes()
             texts = [buffer[a:b].decode(errors="replace") for a, b in zip(begins[new[at]], ends[new[at]], strict=True)]
