@@ -74,6 +74,9 @@ DASHBOARD = [
     "review_answer_sla",
     "freight_share_by_route",
     "customer_cohorts",
+    "monthly_scorecard",
+    "category_sales_trend",
+    "delivery_by_distance",
 ]
 for _name in DASHBOARD:
     CASES[_name] = (getattr(jobs, _name), getattr(dashboard_sql, _name.upper() + "_SQL"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine import schemas
 from vitrine.operators import quality, rollups
-from vitrine.plans import dashboard, gold, incremental, insights, refresh, silver
+from vitrine.plans import dashboard, gold, incremental, insights, late_risk, logistics, refresh, silver
 from vitrine.session import warehouse_root
 from vitrine.sources.layers import LayerStore
 from vitrine.sources.tables import SourceTables
@@ -465,6 +465,55 @@ def comment_words_by_sentiment(spark: SparkSession, source_dir: str) -> DataFram
     return insights.comment_words_by_sentiment(silver.fact_reviews(_sources(spark, source_dir).order_reviews))
 
 
+def monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, delivery, satisfaction and seller figures of each month side by side."""
+    src = _sources(spark, source_dir)
+    orders = silver.order_measures(src.order_headers)
+    months = orders.select("order_id", "order_year_month")
+    sold = orders.where(F.col("order_status").isin(*gold.SELLER_STATUSES)).select("order_id", "order_year_month")
+    return dashboard.monthly_scorecard(
+        src.order_headers,
+        _sales_lines(src, persons=False, categories=False, installments=False),
+        gold.valid_deliveries(orders),
+        _scores(src, months),
+        src.order_items.select("order_id", "seller_id").join(sold, "order_id"),
+    )
+
+
+def category_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMV per category and day with its 7- and 28-day sums."""
+    return dashboard.category_sales_trend(_lines(spark, source_dir, persons=False, categories=True))
+
+
+def active_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers of each month and of the twelve months up to it, per state and
+    country, from the monthly sketches stored as ``gold_buyer_sketches``."""
+    sketches = insights.buyer_sketches(_lines(spark, source_dir, persons=True, categories=False))
+    return insights.active_buyers(_publish(spark, source_dir, sketches, "gold", "buyer_sketches"))
+
+
+def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest orders with their estimated risk of arriving late."""
+    src = _sources(spark, source_dir)
+    return late_risk.late_delivery_risk(
+        silver.order_measures(src.order_headers),
+        src.order_items,
+        silver.customer_keys(src.customers),
+        silver.dim_sellers(src.sellers),
+    )
+
+
+def delivery_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery time, lateness and freight per distance band."""
+    return logistics.delivery_by_distance(_delivery(spark, source_dir))
+
+
+def fair_late_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seller's and the route's own part in late deliveries."""
+    src = _sources(spark, source_dir)
+    return logistics.fair_late_shares(_mart_delivery(src), rollups.main_item(src.order_items))
+
+
 def tier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seller-months, sellers, on-time rate, score and revenue per tier."""
     return dashboard.tier_summary(_performance(spark, source_dir))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import DELAY_BUCKETS, delay_bucket, delivery_route, elapsed_seconds, normalize_status, safe_share
 from vitrine.functions.classify import ratio
 from vitrine.plans.gold import SALES_STATUSES
+from vitrine.session import staged
 
 # Relative accuracy parameter of ``percentile_approx``: the returned value's
 # rank is within n / QUANTILE_ACCURACY of the exact rank.
@@ -530,6 +531,79 @@ def attach_calendar(df: DataFrame, calendar: DataFrame, by: str = "order_date")
     return df.withColumn(by, key).join(cal, by, "left")
 
 
+def monthly_scorecard(
+    orders: DataFrame, lines: DataFrame, deliveries: DataFrame, reviews: DataFrame, seller_items: DataFrame
+) -> DataFrame:
+    """Sales, delivery, satisfaction and seller figures of each calendar month side
+    by side, from the first to the last purchase without gaps; rows without a month
+    share one row more, where there are any.
+
+    The inputs need ``order_year_month`` and what the marts of that name compute from:
+    sales ``lines``, valid ``deliveries``, scored ``reviews`` and the items that the
+    seller scorecard counts. Each is reduced to its months first, so relating them
+    costs a row a month.
+    """
+    month = "order_year_month"
+    parts = [
+        dim_calendar(orders).select(F.col("year_month").alias(month)).distinct(),
+        _per_order(lines, [month]).groupBy(month).agg(F.count(F.lit(1)).alias("total_orders"), F.sum("_gmv").alias("total_gmv")),
+        deliveries.groupBy(month).agg(
+            F.count(F.lit(1)).alias("deliveries"), _rate("is_on_time").alias("on_time_rate"), F.avg("delay_days").alias("avg_delay_days")
+        ),
+        reviews.groupBy(month).agg(F.count(F.lit(1)).alias("reviews"), F.avg("nps_score_contribution").alias("nps")),
+        seller_items.groupBy(month).agg(F.count_distinct("seller_id").alias("active_sellers")),
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    # One part at most has each figure of a month.
+    counts = {c: F.coalesce(F.max(c), F.lit(0)) for c in ("total_orders", "deliveries", "reviews", "active_sellers")}
+    return rows.groupBy(month).agg(
+        F.to_date(F.concat(F.col(month), F.lit("-01"))).alias("date_reference"),
+        F.col(month).alias("year_month"),
+        counts["total_orders"].alias("total_orders"),
+        F.coalesce(F.max("total_gmv"), F.lit(0)).cast("decimal(21,2)").alias("total_gmv"),
+        counts["deliveries"].alias("deliveries"),
+        F.max("on_time_rate").alias("on_time_rate"),
+        F.max("avg_delay_days").alias("avg_delay_days"),
+        counts["reviews"].alias("reviews"),
+        F.max("nps").alias("nps"),
+        counts["active_sellers"].alias("active_sellers"),
+    ).drop(month)
+
+
+def category_sales_trend(lines: DataFrame) -> DataFrame:
+    """GMV of every English category and calendar day, with the sums of the last 7
+    and 28 days and the change against the seven days before. A category's rows go
+    from its first sale to the last sale of any; days without sales have theirs.
+
+    Sales are reduced to one row per category and day before the moving sums, which
+    then run over calendar days only."""
+    category = "product_category_name_english"
+    dated = lines.where(F.col("order_item_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
+    daily = dated.groupBy(category, F.to_date("order_purchase_timestamp").alias("date_day")).agg(F.sum("gmv").alias("_gmv"))
+    daily = staged(daily, "daily-sales")
+    last = daily.agg(F.max("date_day").alias("_last"))
+    spans = daily.groupBy(category).agg(F.min("date_day").alias("_first")).crossJoin(F.broadcast(last))  # a single row
+    days = spans.select(category, F.explode(F.sequence("_first", "_last")).alias("date_day"), F.lit(None).cast("decimal(21,2)").alias("_gmv"))
+    every = daily.union(days.select(*daily.columns)).groupBy(category, "date_day")
+    every = every.agg(F.coalesce(F.sum("_gmv"), F.lit(0)).cast("decimal(21,2)").alias("gmv"))
+    order = Window.partitionBy(category).orderBy(F.unix_date("date_day"))
+
+    def total(first: int, last: int = 0) -> Column:
+        return F.sum("gmv").over(order.rangeBetween(-first, -last))
+
+    rows = every.withColumns({"gmv_7_days": total(6), "gmv_28_days": total(27), "_before": total(13, 7)})
+    return rows.select(
+        "date_day",
+        category,
+        "gmv",
+        F.col("gmv_7_days").cast("decimal(21,2)").alias("gmv_7_days"),
+        F.col("gmv_28_days").cast("decimal(21,2)").alias("gmv_28_days"),
+        F.when(F.col("_before") != 0, F.col("gmv_7_days").cast("double") / F.col("_before").cast("double") - 1).alias("change_7_days"),
+    )
+
+
 def sales_by_weekday(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """GMV, revenue, orders and average ticket per purchase weekday (1 Monday
     to 7 Sunday), for the weekly seasonality view of the sales page."""

@@ -271,3 +271,68 @@ SELECT strftime(first_ts, '%Y-%m') AS cohort_month, count(*) AS people,
        count(*) FILTER (WHERE date_diff('second', first_ts, next_ts) <= 90 * 86400) * 1.0 / count(*) AS repeat_90d,
        count(*) FILTER (WHERE date_diff('second', first_ts, next_ts) <= 180 * 86400) * 1.0 / count(*) AS repeat_180d
 FROM nexts GROUP BY 1"""
+
+
+def _monthly(mart: str, name: str, figures: str) -> str:
+    return f"({with_ctes(mart)} SELECT order_year_month AS m, {figures} FROM {name} GROUP BY 1)"
+
+
+MONTHLY_SCORECARD_SQL = f"""
+WITH sales AS {_monthly(SALES_LINES, "sales_lines", "count(DISTINCT order_id) AS total_orders, sum(gmv) AS total_gmv")},
+delivery AS {_monthly(MART_DELIVERY, "mart_delivery", '''count(*) AS deliveries, avg(CAST(is_on_time AS INT)) AS on_time_rate,
+  avg(delay_days) AS avg_delay_days''')},
+satisfaction AS {_monthly(MART_SATISFACTION, "mart_satisfaction", "count(*) AS reviews, avg(nps_score_contribution) AS nps")},
+sellers AS {_monthly(MART_SELLER_PERFORMANCE, "mart_seller_performance", "count(DISTINCT seller_id) AS active_sellers")},
+span AS (SELECT date_trunc('month', min(order_purchase_timestamp)) AS lo, max(order_purchase_timestamp) AS hi FROM order_headers),
+months AS (
+  SELECT CAST(d AS DATE) AS date_reference, strftime(d, '%Y-%m') AS m FROM (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS d FROM span)
+  UNION ALL
+  SELECT NULL, NULL WHERE EXISTS (FROM sales WHERE m IS NULL) OR EXISTS (FROM delivery WHERE m IS NULL)
+    OR EXISTS (FROM satisfaction WHERE m IS NULL) OR EXISTS (FROM sellers WHERE m IS NULL)
+)
+SELECT date_reference, months.m AS year_month, coalesce(total_orders, 0) AS total_orders, coalesce(total_gmv, 0) AS total_gmv,
+       coalesce(deliveries, 0) AS deliveries, on_time_rate, avg_delay_days, coalesce(reviews, 0) AS reviews, nps,
+       coalesce(active_sellers, 0) AS active_sellers
+FROM months
+LEFT JOIN sales ON sales.m IS NOT DISTINCT FROM months.m
+LEFT JOIN delivery ON delivery.m IS NOT DISTINCT FROM months.m
+LEFT JOIN satisfaction ON satisfaction.m IS NOT DISTINCT FROM months.m
+LEFT JOIN sellers ON sellers.m IS NOT DISTINCT FROM months.m"""
+
+CATEGORY_SALES_TREND_SQL = with_ctes(SALES_LINES) + """,
+sales AS (
+  SELECT product_category_name_english AS category, CAST(order_purchase_timestamp AS DATE) AS d, sum(gmv) AS gmv
+  FROM sales_lines WHERE order_item_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL GROUP BY 1, 2
+),
+spans AS (SELECT category, min(d) AS lo, (SELECT max(d) FROM sales) AS hi FROM sales GROUP BY 1),
+days AS (SELECT category, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM spans),
+filled AS (
+  SELECT days.category, days.d, coalesce(gmv, 0) AS gmv
+  FROM days LEFT JOIN sales ON sales.category IS NOT DISTINCT FROM days.category AND sales.d = days.d
+),
+sums AS (
+  SELECT *, sum(gmv) OVER (PARTITION BY category ORDER BY d ROWS 6 PRECEDING) AS week,
+         sum(gmv) OVER (PARTITION BY category ORDER BY d ROWS 27 PRECEDING) AS four_weeks,
+         sum(gmv) OVER (PARTITION BY category ORDER BY d ROWS BETWEEN 13 PRECEDING AND 7 PRECEDING) AS week_before
+  FROM filled
+)
+SELECT d AS date_day, category AS product_category_name_english, gmv, week AS gmv_7_days, four_weeks AS gmv_28_days,
+       CAST(week AS DOUBLE) / nullif(CAST(week_before AS DOUBLE), 0) - 1 AS change_7_days
+FROM sums"""
+
+# The angle between two unit vectors, from the length of the line that joins them.
+DELIVERY_BY_DISTANCE_SQL = with_ctes(MART_DELIVERY) + """,
+points AS (
+  SELECT *, cos(radians(seller_lat)) * cos(radians(seller_lng)) - cos(radians(customer_lat)) * cos(radians(customer_lng)) AS x,
+         cos(radians(seller_lat)) * sin(radians(seller_lng)) - cos(radians(customer_lat)) * sin(radians(customer_lng)) AS y,
+         sin(radians(seller_lat)) - sin(radians(customer_lat)) AS z
+  FROM mart_delivery
+),
+distances AS (SELECT *, 2 * 6371.0 * asin(sqrt(x * x + y * y + z * z) / 2) AS km FROM points)
+SELECT CASE WHEN km < 100 THEN 0 WHEN km < 300 THEN 100 WHEN km < 600 THEN 300 WHEN km < 1000 THEN 600
+            WHEN km < 2000 THEN 1000 WHEN km >= 2000 THEN 2000 END AS from_km,
+       count(*) AS deliveries, avg(km) AS avg_distance_km, avg(delivery_time_days) AS avg_delivery_days,
+       avg(delay_days) AS avg_delay_days, avg(CAST(is_on_time AS INT)) AS on_time_rate,
+       CAST(sum(total_freight) FILTER (WHERE total_items IS NOT NULL) AS DOUBLE)
+         / sum(total_items) FILTER (WHERE total_freight IS NOT NULL) AS freight_per_item
+FROM distances GROUP BY 1"""

@@ -257,12 +257,16 @@ DELIVERY_COLUMNS = (
 )
 
 
+def is_valid_delivery() -> Column:
+    """Whether an order was delivered, at a date that exists and is not before
+    purchase (NULL without one of the dates)."""
+    return F.col("order_status").isin(*DELIVERY_STATUSES) & (F.col("has_invalid_dates") == F.lit(False))
+
+
 def valid_deliveries(orders: DataFrame) -> DataFrame:
     """Delivered orders whose delivery date exists and is not before purchase
     (a NULL invalid-date flag drops the order too)."""
-    return orders.where(
-        F.col("order_status").isin(*DELIVERY_STATUSES) & (F.col("has_invalid_dates") == F.lit(False))
-    )
+    return orders.where(is_valid_delivery())
 
 
 def _located(side: DataFrame, geo: DataFrame, role: str) -> DataFrame:

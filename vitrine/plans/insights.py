@@ -179,3 +179,44 @@ def comment_words_by_sentiment(reviews: DataFrame) -> DataFrame:
             for s in ("positive", "negative")
         ),
     )
+
+
+#: Size of a distinct-count sketch: 2**13 registers, a standard error below 1%.
+SKETCH_BITS = 13
+
+
+def buyer_sketches(lines: DataFrame) -> DataFrame:
+    """One sketch of the buying persons per purchase month and customer state. It
+    can be merged with others, so months and states add up without counting anyone
+    twice, and only a new month's sales need to be read."""
+    known = lines.where(F.col("customer_unique_id").isNotNull() & F.col("order_year_month").isNotNull())
+    return known.groupBy("order_year_month", "customer_state").agg(F.hll_sketch_agg("customer_unique_id", SKETCH_BITS).alias("buyers"))
+
+
+def active_buyers(sketches: DataFrame, months: int = 12) -> DataFrame:
+    """People who bought in each month, and in the last ``months`` up to it, per
+    state and for the whole country, from ``buyer_sketches``. Every state has a row
+    for every month of the whole span."""
+    month = F.to_date(F.concat(F.col("order_year_month"), F.lit("-01")))
+    by_state = sketches.select(month.alias("_bought"), F.lit("state").alias("scope"), "customer_state", "buyers")
+    country = by_state.groupBy("_bought").agg(F.hll_union_agg("buyers").alias("buyers"))
+    country = country.select("_bought", F.lit("country").alias("scope"), F.lit(None).cast("string").alias("customer_state"), "buyers")
+    every = by_state.union(country)
+    span = by_state.agg(F.min("_bought").alias("_first"), F.max("_bought").alias("_last"))  # a single row
+    every = every.crossJoin(F.broadcast(span))
+
+    # A month's buyers count for it and the months after it; rows without buyers fill the gaps.
+    until = F.least(F.add_months("_bought", months - 1), F.col("_last"))
+    counts_for = every.select("scope", "customer_state", F.explode(F.sequence("_bought", until, F.expr("interval 1 month"))).alias("_month"), "_bought", "buyers")
+    grid = every.select("scope", "customer_state", "_first", "_last").distinct()
+    grid = grid.select("scope", "customer_state", F.explode(F.expr("sequence(_first, _last, interval 1 month)")).alias("_month"))
+    rows = counts_for.unionByName(grid, allowMissingColumns=True).groupBy("_month", "scope", "customer_state")
+    own = F.max(F.when(F.col("_bought") == F.col("_month"), F.hll_sketch_estimate("buyers")))
+    counted = rows.agg(F.coalesce(own, F.lit(0)).alias("_own"), F.hll_union_agg("buyers").alias("_all"))
+    return counted.select(
+        F.date_format("_month", "yyyy-MM").alias("year_month"),
+        "scope",
+        "customer_state",
+        F.col("_own").cast("double").alias("month_buyers"),
+        F.coalesce(F.hll_sketch_estimate("_all"), F.lit(0)).cast("double").alias("active_buyers"),
+    )

@@ -14,7 +14,7 @@ import re
 import tempfile
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the package's plans are written for: adaptive execution (runtime
 # broadcast of small sides, partition coalescing, skew-join splitting) and
@@ -97,6 +97,15 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/vitrine-runs/{purpose}-{stamp}-{os.getpid()}"
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written under the shared folder and read back, for a result that
+    several steps read: it is computed once, and an executor lost later costs
+    only the reading."""
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def batch_id(at: datetime | None = None) -> str:
     """Run identifier in ``yyyyMMdd_HHmmss`` form (UTC)."""
     at = at or datetime.now(timezone.utc)
