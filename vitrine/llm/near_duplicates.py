@@ -11,9 +11,9 @@ shingle sets are compared once, and within a bucket every member is compared
 with the bucket's hub, the member that meets the most others over all bands.
 Members that a hub does not link may still resemble each other. They then
 differ from the hub in a common shingle, which one of them has and the hub
-lacks or the other way round, and meet again by those shingles. Members of a
-bucket that are in different groups even then are compared with all others that
-share one of their rarest shingles, as every pair that can be linked does.
+lacks or the other way round, and meet again by those shingles. Members in
+different groups even then are compared if they share so much of what sets them
+apart from the hub that they can be linked.
 """
 
 from __future__ import annotations
@@ -119,34 +119,32 @@ def _compared(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return both.mapInArrow(_compare(threshold), "node long, hub long, linked boolean, apart array<long>")
 
 
-def _unmet(rows: DataFrame, grouped: DataFrame, sets: DataFrame, compared: DataFrame, threshold: int) -> DataFrame:
-    """Pairs (node, hub) in buckets of several components that can still be
-    linked: they are in different components, were not ``compared`` and share
-    one of their rarest shingles.
+def _unmet(first: DataFrame, grouped: DataFrame, compared: DataFrame, threshold: int) -> DataFrame:
+    """Pairs (node, hub) that can still be linked although they are in different
+    components: both were compared with one hub and were not ``compared`` themselves.
 
-    Take a set's shingles from the rarest on. If two sets have enough in common
-    to be linked, so many of their shingles follow the first common one that it
-    is among the first 25% of the larger set and the first 14% of the smaller
-    (at a threshold of 75).
+    What two sets have apart from each other are the shingles that set only one of
+    them apart from their hub. Linked sets of a and b shingles have at most
+    (a + b) / 7 apart (at a threshold of 75), so they share most of what sets them
+    apart from the hub, and at least one such shingle. Ordered from the rarest of
+    the hub's group on, the first that they share has enough others behind it in both.
     """
-    members = rows.select("bucket", "node").join(grouped.select("node", "component"), "node")
-    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    members = members.join(mixed.where("low < high"), "bucket").select("node", "component").distinct()
-    held = sets.join(members, "node").select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    held = held.join(held.groupBy("shingle").count().where("count > 1"), "shingle")
-    # Shingles that no other set has come first; they are not among these rows.
-    own = Window.partitionBy("node")
-    before = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("count", "shingle")) - 1
-    first = held.withColumn("before", before).where(F.col("before") * 100 <= F.col("size") * (100 - threshold))
-    first = stored(first.select("shingle", "node", "component", "size", "before"), "rarest")
-    small = first.where(F.col("before") * (100 + threshold) <= F.col("size") * (100 - threshold))
-    small = small.select("shingle", *(F.col(x).alias(f"small_{x}") for x in ("node", "component", "size", "before")))
-    pairs = first.join(small, "shingle").where("component != small_component and struct(small_size, small_node) < struct(size, node)")
-    pairs = pairs.where(F.col("small_size") * 100 >= F.col("size") * threshold)
-    # What comes before the first common shingle is in one of the sets only.
-    apart, every = F.col("before") + F.col("small_before"), F.col("size") + F.col("small_size")
-    pairs = pairs.where(apart * (100 + threshold) <= every * (100 - threshold))
-    pairs = pairs.select("node", F.col("small_node").alias("hub")).distinct()
+    limit, beyond = 100 - threshold, 100 + threshold
+    rows = first.join(grouped.select("node", "component", F.col("n_shingles").alias("size")), "node")
+    mixed = rows.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rows = rows.join(mixed.where("low < high").select("hub"), "hub")
+    rows = rows.select("hub", "node", "component", "size", F.size("apart").alias("differs"), F.explode("apart").alias("shingle"))
+    rows = rows.join(rows.groupBy("hub", "shingle").count().where("count > 1"), ["hub", "shingle"])
+    # Shingles that no other set of the group has come first; they are not among these rows.
+    own = Window.partitionBy("hub", "node")
+    behind = F.count("*").over(own) - F.row_number().over(own.orderBy("count", "shingle")) + 1
+    rows = rows.withColumn("behind", behind).where((F.col("differs") - F.col("behind")) * threshold <= F.col("size") * limit)
+    rows = stored(rows.select("hub", "shingle", "node", "component", "size", "differs", "behind"), "rarest")
+    other = rows.select("hub", "shingle", *(F.col(x).alias(f"other_{x}") for x in ("node", "component", "size", "differs", "behind")))
+    apart = F.col("differs") + F.col("other_differs") - 2 * F.least("behind", "other_behind")
+    pairs = rows.join(other, ["hub", "shingle"]).where("component != other_component and node < other_node")
+    pairs = pairs.where(apart * beyond <= (F.col("size") + F.col("other_size")) * limit)
+    pairs = pairs.select("node", F.col("other_node").alias("hub")).distinct()
     known = compared.union(compared.select("hub", "node"))
     return pairs.join(known, ["node", "hub"], "left_anti")
 
@@ -203,7 +201,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     grouped = nodes.join(components, "node", "left").select("node", *key, F.coalesce("component", "node").alias("component"))
     grouped = stored(grouped, "grouped")
 
-    last = _compared(_unmet(rows, grouped, sets, pairs.union(again), threshold), sets, threshold)
+    last = _compared(_unmet(first, grouped, pairs.union(again), threshold), sets, threshold)
     joined = last.where("linked").select("node", "hub")
     for end, name in (("node", "a"), ("hub", "b")):
         joined = joined.join(grouped.select(F.col("node").alias(end), F.col("component").alias(name)), end)
