@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
@@ -119,34 +119,44 @@ def _compared(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return both.mapInArrow(_compare(threshold), "node long, hub long, linked boolean, apart array<long>")
 
 
-def _unmet(first: DataFrame, grouped: DataFrame, compared: DataFrame, threshold: int) -> DataFrame:
-    """Pairs (node, hub) that can still be linked although they are in different
-    components: both were compared with one hub and were not ``compared`` themselves.
+def _differences(first: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
+    """The shingles that set the members of a hub's group apart from it, where
+    other members have them too: hub, shingle, linked and the ``member``.
 
     What two sets have apart from each other are the shingles that set only one of
     them apart from their hub. Linked sets of a and b shingles have at most
-    (a + b) / 7 apart (at a threshold of 75), so they share most of what sets them
-    apart from the hub, and at least one such shingle. Ordered from the rarest of
-    the hub's group on, the first that they share has enough others behind it in both.
+    (a + b) / 7 apart (at a threshold of 75). Unless the hub links both, they
+    therefore share some of what sets them apart from it. Ordered from the rarest of
+    the group on, the first that they share comes early and has most of the others
+    ``behind`` it, so later ones are left out.
     """
-    limit, beyond = 100 - threshold, 100 + threshold
-    rows = first.join(grouped.select("node", "component", F.col("n_shingles").alias("size")), "node")
-    mixed = rows.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rows = rows.join(mixed.where("low < high").select("hub"), "hub")
-    rows = rows.select("hub", "node", "component", "size", F.size("apart").alias("differs"), F.explode("apart").alias("shingle"))
+    unsettled = first.groupBy("hub").agg(F.bool_and("linked").alias("settled")).where("not settled").select("hub")
+    rows = first.join(nodes.select("node", F.col("n_shingles").alias("size")), "node").join(unsettled, "hub")
+    rows = rows.select("hub", "node", "linked", "size", F.size("apart").alias("differs"), F.explode("apart").alias("shingle"))
     rows = rows.join(rows.groupBy("hub", "shingle").count().where("count > 1"), ["hub", "shingle"])
-    # Shingles that no other set of the group has come first; they are not among these rows.
+    # Shingles that no other member has come first; they are not among these rows.
     own = Window.partitionBy("hub", "node")
     behind = F.count("*").over(own) - F.row_number().over(own.orderBy("count", "shingle")) + 1
-    rows = rows.withColumn("behind", behind).where((F.col("differs") - F.col("behind")) * threshold <= F.col("size") * limit)
-    rows = stored(rows.select("hub", "shingle", "node", "component", "size", "differs", "behind"), "rarest")
-    other = rows.select("hub", "shingle", *(F.col(x).alias(f"other_{x}") for x in ("node", "component", "size", "differs", "behind")))
-    apart = F.col("differs") + F.col("other_differs") - 2 * F.least("behind", "other_behind")
-    pairs = rows.join(other, ["hub", "shingle"]).where("component != other_component and node < other_node")
-    pairs = pairs.where(apart * beyond <= (F.col("size") + F.col("other_size")) * limit)
-    pairs = pairs.select("node", F.col("other_node").alias("hub")).distinct()
-    known = compared.union(compared.select("hub", "node"))
-    return pairs.join(known, ["node", "hub"], "left_anti")
+    rows = rows.withColumn("behind", behind)
+    rows = rows.where((F.col("differs") - F.col("behind")) * threshold <= F.col("size") * (100 - threshold))
+    return stored(rows.select("hub", "shingle", "linked", F.struct("node", "size", "differs", "behind").alias("member")), "differences")
+
+
+def _within_reach(threshold: int) -> Column:
+    """Whether ``member`` and ``other`` can be linked, if a shingle that both have is their first in common."""
+    apart = F.expr("member.differs + other.differs - 2 * least(member.behind, other.behind)")
+    return apart * (100 + threshold) <= F.expr("member.size + other.size") * (100 - threshold)
+
+
+def _unmet(differences: DataFrame, grouped: DataFrame, threshold: int) -> DataFrame:
+    """Pairs (node, hub) of a hub's group that can be linked although they are in
+    different components."""
+    rows = differences.join(grouped.select(F.col("node").alias("member_node"), "component"), F.col("member.node") == F.col("member_node"))
+    mixed = rows.groupBy("hub", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rows = rows.join(mixed.where("low < high"), ["hub", "shingle"]).select("hub", "shingle", "member", "component")
+    others = rows.select("hub", "shingle", F.col("member").alias("other"), F.col("component").alias("other_component"))
+    pairs = rows.join(others, ["hub", "shingle"]).where("component != other_component and member.node < other.node")
+    return pairs.where(_within_reach(threshold)).selectExpr("member.node AS node", "other.node AS hub").distinct()
 
 
 def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
@@ -182,18 +192,15 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     sets = stored(sets.dropDuplicates(["node"]), "sets")
     first = stored(_compared(pairs, sets, threshold), "compared")
 
-    # If the hub links at most one of two linked members, both differ from it in a common shingle:
-    # without one, they have less in common than the unlinked member has with the hub.
-    rest = first.select("hub", "node", "linked", F.explode("apart").alias("shingle"))
-    groups = rest.groupBy("hub", "shingle").agg(
-        F.array(*(f(F.when(F.col("linked"), F.col("node"))) for f in (F.min, F.max)), F.min("node")).alias("next"),
+    # Members that share a difference from the hub meet the smallest that have it.
+    differences = _differences(first, nodes, threshold)
+    groups = differences.groupBy("hub", "shingle").agg(
+        F.array(*(f(F.when(F.col("linked"), F.col("member"))) for f in (F.min, F.max)), F.min("member")).alias("next"),
         F.bool_and("linked").alias("settled"),
-        F.count("*").alias("n"),
     )
-    again = rest.join(groups.where("n > 1 and not settled"), ["hub", "shingle"])
-    again = again.select("node", F.explode(F.array_distinct("next")).alias("hub")).where("node != hub").distinct()
-    again = again.join(pairs, ["node", "hub"], "left_anti")
-    again = stored(again, "pairs")
+    again = differences.join(groups.where("not settled"), ["hub", "shingle"]).select("member", F.explode("next").alias("other"))
+    again = again.where("member.node != other.node").where(_within_reach(threshold)).selectExpr("member.node AS node", "other.node AS hub")
+    again = stored(again.distinct().join(pairs, ["node", "hub"], "left_anti"), "pairs")
     second = _compared(again, sets, threshold)
 
     links = first.union(second).where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
@@ -201,7 +208,9 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     grouped = nodes.join(components, "node", "left").select("node", *key, F.coalesce("component", "node").alias("component"))
     grouped = stored(grouped, "grouped")
 
-    last = _compared(_unmet(first, grouped, pairs.union(again), threshold), sets, threshold)
+    known = pairs.union(again)
+    unmet = _unmet(differences, grouped, threshold).join(known.union(known.select("hub", "node")), ["node", "hub"], "left_anti")
+    last = _compared(unmet, sets, threshold)
     joined = last.where("linked").select("node", "hub")
     for end, name in (("node", "a"), ("hub", "b")):
         joined = joined.join(grouped.select(F.col("node").alias(end), F.col("component").alias(name)), end)
