@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import empty_tables, money, table
@@ -31,20 +32,29 @@ def test_daily_ingest_restart_neither_loses_nor_repeats(spark, tmp_path, data_ro
     assert _same(stopped.read(), once.read())
 
 
-def test_daily_ingest_replayed_batch_is_not_appended_twice(spark, tmp_path, data_root):
+@pytest.mark.parametrize("committed", [0, 3])
+def test_daily_ingest_after_a_crash_between_days(spark, tmp_path, data_root, monkeypatch, committed):
+    """A run that wrote all its days but committed only some of them."""
     orders = SourceTables(spark, str(data_root / "sf0.001")).order_headers
-    ingest = DailyIngest(LayerStore(spark, str(tmp_path / "w")), "orders", "order_purchase_timestamp")
-    ingest.run(orders, max_days=10)
-    # A crash after the write but before the watermark: the same days come again.
-    marks = tmp_path / "w" / "bronze" / "_watermarks" / "orders"
-    for f in marks.iterdir():
-        if f.suffix == ".parquet":
-            f.unlink()
-    assert ingest.watermark() is None
-    ingest2 = DailyIngest(LayerStore(spark, str(tmp_path / "w")), "orders", "order_purchase_timestamp")
-    ingest2.run(orders)
+    store = LayerStore(spark, str(tmp_path / "w"))
+    ingest = DailyIngest(store, "orders", "order_purchase_timestamp")
+    commit, left = ingest._commit, list(range(committed))
+
+    def crash(day, run):
+        left.pop()
+        commit(day, run)
+
+    monkeypatch.setattr(ingest, "_commit", crash)
+    with pytest.raises(IndexError):
+        ingest.run(orders, max_days=10)
+    days = sorted(r[0] for r in orders.select(F.to_date("order_purchase_timestamp")).distinct().collect() if r[0])
+    again = DailyIngest(store, "orders", "order_purchase_timestamp")
+    assert [day for day, _ in again.commits()] == days[:committed]
+    assert again.read().count() == orders.where(F.to_date("order_purchase_timestamp").isin(days[:committed])).count()
+    assert again.run(orders) == len(days) - committed
+    assert again.watermark() == days[-1]
     expected = orders.where(F.col("order_purchase_timestamp").isNotNull())
-    assert _same(ingest2.read().drop("ingest_day"), expected)
+    assert _same(again.read().drop("ingest_day"), expected)
 
 
 def test_review_merges_equal_full_recompute(spark, tmp_path, data_root):

@@ -2,18 +2,20 @@
 merges of review rollups, and month-partition refresh of the seller
 scorecard.
 
-All three make a replayed batch harmless the same way: the stored table is
-partitioned by the batch's own key (ingest day, review day, purchase month)
-and a batch is written with *dynamic partition overwrite*, which replaces
-exactly the partitions present in the batch and leaves every other
-partition's files untouched. Writing a batch twice therefore gives the same
-table as writing it once.
+The ingestion commits each day to a log together with its watermark. The
+other two make a replayed batch harmless by their layout: the stored table is
+partitioned by the batch's own key (review day, purchase month) and a batch is
+written with *dynamic partition overwrite*, which replaces exactly the
+partitions present in the batch and leaves every other partition's files
+untouched. Writing a batch twice therefore gives the same table as writing it
+once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -34,18 +36,17 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
 
 # ------------------------------------------------------ daily raw ingestion
 
-_WATERMARK_SCHEMA = "last_day date, committed_at timestamp"
-
 
 class DailyIngest:
-    """Ingest a table into the raw layer one purchase day at a time.
-
-    The table is partitioned by ``ingest_day`` (the date of ``ts_column``).
-    After a batch of days is written, the watermark (last ingested day) is
-    appended to a small log next to the table; the watermark is the log's
-    maximum. A restart resumes after the watermark; a batch whose write
-    landed but whose watermark did not is simply written again, replacing
-    its own day partitions, so no row is lost or duplicated.
+    """Ingest a table into the raw layer, one batch per calendar day of
+    ``ts_column``.
+
+    A run writes its days to a folder of its own and then commits them one by
+    one, in date order. A commit is a single empty file whose name holds the day
+    and the run: creating it makes the day's rows visible and moves the watermark
+    (the last committed day) in one step. A run that stops anywhere leaves whole
+    days only; the next one goes on after the watermark, and files of days that
+    were never committed are never read. One run may be active at a time.
     """
 
     def __init__(self, store: LayerStore, table: str, ts_column: str, day_column: str = "ingest_day"):
@@ -60,51 +61,52 @@ class DailyIngest:
         return self.store.path("bronze", self.table)
 
     @property
-    def watermark_path(self) -> str:
-        return self.store.path("bronze", f"_watermarks/{self.table}")
+    def log_path(self) -> str:
+        return self.store.path("bronze", f"_commits/{self.table}")
+
+    def commits(self) -> list[tuple[date, str]]:
+        """The committed days, each with the run that wrote it."""
+        names = [name.partition("@") for name in self.store.names("bronze", f"_commits/{self.table}")]
+        return sorted((date.fromisoformat(day), run) for day, _, run in names)
 
     def watermark(self) -> date | None:
-        if not self.store.exists("bronze", f"_watermarks/{self.table}"):
-            return None
-        log = self.spark.read.schema(_WATERMARK_SCHEMA).parquet(self.watermark_path)
-        row = log.agg(F.max("last_day")).first()
-        return row[0] if row else None
+        return max((day for day, _ in self.commits()), default=None)
 
-    def _commit(self, last_day: date) -> None:
-        mark = self.spark.createDataFrame([(last_day, datetime.now(timezone.utc))], _WATERMARK_SCHEMA)
-        mark.coalesce(1).write.mode("append").parquet(self.watermark_path)
+    def _commit(self, day: date, run: str) -> None:
+        self.store.touch(f"{self.log_path}/{day}@{run}")
 
     def run(self, source: DataFrame, max_days: int | None = None) -> int:
-        """Ingest the pending days of ``source`` (after the watermark) in date
-        order, at most ``max_days`` of them (all when None), as one committed
-        batch. Rows with a NULL timestamp are never ingested. Returns the
-        number of days committed."""
+        """Ingest the days of ``source`` after the watermark, at most
+        ``max_days`` of them (all when None). Rows with a NULL timestamp are
+        never ingested. Returns the number of days committed."""
         mark = self.watermark()
-        rows = source.where(F.col(self.ts_column).isNotNull()).withColumn(
-            self.day_column, F.to_date(self.ts_column)
-        )
+        rows = source.withColumn(self.day_column, F.to_date(self.ts_column)).where(F.col(self.day_column).isNotNull())
         if mark is not None:
             rows = rows.where(F.col(self.day_column) > F.lit(mark))
-        days = rows.select(self.day_column).distinct()
-        if max_days is not None:
-            days = days.orderBy(self.day_column).limit(max_days)
-        span = days.agg(F.max(self.day_column).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        if span is None or span["hi"] is None:
+        # One row per calendar day.
+        days = sorted(r[0] for r in rows.select(self.day_column).distinct().collect())[:max_days]
+        if not days:
             return 0
-        batch = rows.where(F.col(self.day_column) <= F.lit(span["hi"]))
+        batch = rows.where(F.col(self.day_column) <= F.lit(days[-1]))
         # Range-partitioning by (day, row key) gives each task a run of
-        # consecutive days, so a day partition is written as a few files
-        # rather than one per input task; the second key lets the sampled
-        # bounds split a day holding a large share of the rows across tasks.
+        # consecutive days, so a day is written as a few files rather than one
+        # per input task; the second key lets the sampled bounds split a day
+        # holding a large share of the rows across tasks.
         spread = [c for c in source.columns if c != self.ts_column][:1]
         batch = batch.repartitionByRange(self.day_column, *spread).sortWithinPartitions(self.day_column)
-        _overwrite_partitions(batch, self.path, self.day_column)
-        self._commit(span["hi"])
-        return int(span["n"])
+        run = f"run-{uuid.uuid4().hex}"
+        batch.write.partitionBy(self.day_column).parquet(f"{self.path}/_run={run}")
+        for day in days:
+            self._commit(day, run)
+        return len(days)
 
     def read(self) -> DataFrame:
-        df = self.spark.read.parquet(self.path)
-        return df.withColumn(self.day_column, F.col(self.day_column).cast("date"))
+        """The rows of all committed days. The list of days is as long as the
+        calendar, so it is sent to every task, where it also prunes folders."""
+        committed = self.spark.createDataFrame(self.commits(), f"{self.day_column} date, _run string")
+        rows = self.spark.read.option("basePath", self.path).parquet(self.path)
+        rows = rows.withColumn(self.day_column, F.col(self.day_column).cast("date"))
+        return rows.join(F.broadcast(committed), [self.day_column, "_run"], "left_semi").drop("_run")
 
 
 # ------------------------------------------------------ review rollup merge

@@ -54,14 +54,23 @@ class LayerStore:
         hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
+    def names(self, layer: str, table: str) -> list[str]:
+        """Names of the files and folders in a table's folder."""
+        fs, folder = self._hadoop(self.path(layer, table))
+        return [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+
+    def touch(self, path: str) -> None:
+        """Create an empty file; an existing one is an error."""
+        fs, file = self._hadoop(path)
+        fs.create(file, False).close()
+
     def location(self, layer: str, table: str) -> str:
         """The folder of the table's current version: the last one written
         completely, or the table's own folder where there are no versions."""
-        fs, folder = self._hadoop(self.path(layer, table))
-        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
-        for name in sorted((n for n in names if n.startswith(VERSION)), reverse=True):
+        for name in sorted((n for n in self.names(layer, table) if n.startswith(VERSION)), reverse=True):
             version = f"{self.path(layer, table)}/{name}"
-            if fs.exists(self._hadoop(f"{version}/_SUCCESS")[1]):
+            fs, done = self._hadoop(f"{version}/_SUCCESS")
+            if fs.exists(done):
                 return version
         return self.path(layer, table)
 
