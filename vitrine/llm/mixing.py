@@ -155,6 +155,10 @@ def mix_sources(docs: DataFrame, shards: int = 16, weights: Weights = cycling_we
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words the mix takes of every document."""
-    columns = ("doc_id", "size", "source_size", "target", "taken")
-    return mix_quotas(documents(spark, source_dir)).select(*columns)
+    """Write the mix of all documents, and count the words that it holds of each."""
+    docs = documents(spark, source_dir)
+    mix = stored(mix_sources(docs), "mix")
+    repeats = mix.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.count("*").alias("repeats"))
+    planned = mix_quotas(docs).drop("taken").join(repeats, "doc_id", "left")
+    taken = F.coalesce("repeats", F.lit(0)) * F.col("size")
+    return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
