@@ -27,19 +27,21 @@ TRAINING_PAGES = 800
 #: Cost, in log-odds, of letting the children of an element choose.
 MIXED_COST = 1.0
 
-_UNREAD = "script style noscript template svg iframe object textarea select title canvas math".split()
+_UNREAD = "script style template title textarea select".split()
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(_UNREAD) + r""")\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
+    r"<!--.*?(?:-->|\Z)|<(" + "|".join(_UNREAD) + r""")\b[^>]*>.*?(?:</\1\s*+>|\Z)"""
+    # A tag ends at the first > outside quotes, or at the very first if a quote is never closed.
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^"'>]++|"[^"]*"|'[^']*')*+(?=>)|[^>]*)>|<[!?][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
+_NO_TAG = re.compile("<(?!!--)")
 _SPACES = re.compile(r"[ \t\n\v\f\r]+")
 
 _KINDS = {
     tag: kind
     for kind, tags in enumerate(
         (
-            "div section body html center fieldset details summary hgroup address head hr",
+            "div section body html center fieldset details summary hgroup address head hr noscript iframe object",
             "p blockquote pre",
             "h1 h2 h3 h4 h5 h6",
             "ul ol dl menu",
@@ -83,6 +85,9 @@ class Page:
                 text.clear()
             linked = 0
 
+        # Behind the last > no tag can end, so none begins there.
+        end = html.rfind(">") + 1
+        html = html[:end] + _NO_TAG.sub("&lt;", html[end:])
         for token in _TOKEN.finditer(html):
             if token.start() > at:
                 text.append(html[at : token.start()])
@@ -201,8 +206,11 @@ def train_extractor(sentences: list[str], pages: int = TRAINING_PAGES, seed: int
 
 
 def sample_sentences(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> list[str]:
-    """Sentences of up to ``sample_pages`` pages, chosen by a hash of their text."""
-    some = pages.where("html is not null").select("html", F.xxhash64("html").alias("place")).orderBy("place").limit(sample_pages)
+    """Sentences of up to ``sample_pages`` different pages, chosen by a hash of
+    their text. Only hashes are compared; no more than the chosen pages reach the driver."""
+    hashed = pages.where("html is not null").select(F.xxhash64("html").alias("place"), "html")
+    chosen = [row.place for row in hashed.select("place").distinct().orderBy("place").limit(sample_pages).collect()]
+    some = hashed.where(F.col("place").isin(chosen)).groupBy("place").agg(F.first("html").alias("html")).orderBy("place")
     texts = [text for row in some.collect() for _, text, _ in Page(row.html).blocks]
     return [s for text in texts for s in re.split(r"(?<=[.!?]) ", text)[:20]]
 
