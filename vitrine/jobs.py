@@ -302,9 +302,14 @@ def _lines(spark: SparkSession, source_dir: str, persons: bool, categories: bool
     return _sales_lines(_sources(spark, source_dir), persons, categories, installments=False)
 
 
+def _delivered_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The delivery mart's orders and durations, for pages that need no places."""
+    return gold.valid_deliveries(silver.order_measures(_sources(spark, source_dir).order_headers))
+
+
 def logistics_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Overall lead time, delay and on-time rate of valid deliveries."""
-    return dashboard.logistics_kpis(_delivery(spark, source_dir))
+    return dashboard.logistics_kpis(_delivered_orders(spark, source_dir))
 
 
 def logistics_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -314,7 +319,7 @@ def logistics_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def delay_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deliveries and share per delay bucket."""
-    return dashboard.delay_distribution(_delivery(spark, source_dir))
+    return dashboard.delay_distribution(_delivered_orders(spark, source_dir))
 
 
 def worst_routes(spark: SparkSession, source_dir: str) -> DataFrame:
