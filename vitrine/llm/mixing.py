@@ -23,6 +23,8 @@ from vitrine.llm.words import Words, map_texts
 
 #: Blocks of a source. The plan has at most so many rows for each source.
 BLOCKS = 1024
+#: A plan of up to so many rows, a few megabytes, is sent to every task; a longer one is joined.
+SENT_ROWS = 50_000
 #: Most times that a document may occur in the mix.
 MAX_REPEATS = 3
 
@@ -112,7 +114,8 @@ def plan_mix(sizes: DataFrame, shards: int, weights: Weights = cycling_weights,
         for block in sorted(blocks[name])
     ]
     schema = "source string, block int, source_size long, target double, shards array<int>"
-    return sizes.sparkSession.createDataFrame(rows, schema)
+    plan = sizes.sparkSession.createDataFrame(rows, schema)
+    return F.broadcast(plan) if len(rows) <= SENT_ROWS else plan
 
 
 def _with_plan(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
