@@ -227,6 +227,25 @@ def test_licenses_are_aligned(spark, docs, empty):
     assert license_passages(docs).count() == license_passages(empty).count() == 0
 
 
+def test_everyday_license_sentences_are_found(spark):
+    sentences = {
+        "This project is licensed under the MIT License.": "MIT",
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+        "The code is licensed under the GNU General Public License v3.0.": "GPL-3.0",
+        "It is licensed under the GNU General Public License v2.0, like its parent.": "GPL-2.0",
+        "This tool is licensed under the Apache License 2.0.": "Apache-2.0",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/": "Apache-2.0",
+        "available under the terms of the Eclipse Public License 2.0 which is available at": "EPL-2.0",
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file)": "BSL-1.0",
+        "This is free and unencumbered software released into the public domain. Anyone is free to": "Unlicense",
+        "He is licensed under the state's medical board.": None,
+        "The driver was licensed under the old rules of the road.": None,
+    }
+    rows = spark.createDataFrame([(i, f"Some words. {x} More words.") for i, x in enumerate(sentences)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in license_passages(rows).collect()}
+    assert found == {(i, name) for i, name in enumerate(sentences.values()) if name}
+
+
 def test_licenses_of_near_wording_are_told_apart(spark):
     made = {
         "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",

@@ -16,6 +16,8 @@ PARTICULAR PURPOSE ARE DISCLAIMED."""
 def _gnu(name: str, version: str, date: str, program: str = "program") -> tuple[str, ...]:
     return (
         f"This work is licensed under the GNU {name} Public License, version {version}.",
+        f"licensed under the GNU {name} Public License v{version}",
+        *([] if "." in version else [f"licensed under the GNU {name} Public License v{version}.0"]),
         f"""This {program} is free software: you can redistribute it and/or modify it under the terms of the
         GNU {name} Public License as published by the Free Software Foundation, either version {version} of the
         License, or (at your option) any later version.""",
@@ -33,6 +35,8 @@ def _creative_commons(short: str, long: str, version: str) -> tuple[str, ...]:
 NOTICES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
+        "licensed under the Apache License 2.0",
+        "Apache License Version 2.0, January 2004",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
@@ -42,6 +46,7 @@ NOTICES: dict[str, tuple[str, ...]] = {
     ),
     "MIT": (
         "Released under the MIT License.",
+        "licensed under the MIT License",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
         and associated documentation files (the "Software"), to deal in the Software without
         restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -65,6 +70,9 @@ NOTICES: dict[str, tuple[str, ...]] = {
         MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
         "Mozilla Public License Version 2.0",
     ),
+    "EPL-2.0": ("Eclipse Public License - v 2.0", "under the terms of the Eclipse Public License 2.0"),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.", "Boost Software License - Version 1.0"),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "BSD-2-Clause": (f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",),
     "BSD-3-Clause": (f"{_BSD_CONDITIONS} {_BSD_NAMES} {_BSD_DISCLAIMER}",),
     #: The opening that all BSD licences share, where the conditions do not follow.
