@@ -6,12 +6,14 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.decontamination import benchmark_leaks
+from vitrine.llm.decontamination import BenchmarkIndex, benchmark_leaks
 from vitrine.llm.license_texts import NOTICES
 from vitrine.llm.licenses import license_passages, patience
 from vitrine.llm.main_text import Page, extract_main_text, train_extractor
@@ -24,6 +26,7 @@ from vitrine.llm.repeated_passages import remove_repeated_passages
 from vitrine.llm.storage import run_folder
 from vitrine.llm.token_counts import count_tokens, read_cache
 from vitrine.llm.token_files import read_token_files, write_token_files
+from vitrine.llm.words import Words
 
 SCHEMA = "doc_id long, text string, source string, n_words string, bucket int, hub int"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -219,6 +222,58 @@ def test_leaks_are_found_with_an_edit(spark, docs, empty):
     assert benchmark_leaks(docs, items.limit(0)).count() == benchmark_leaks(empty, items).count() == 0
 
 
+def _leaks_of_every_place(texts: dict[int, str], items: dict[int, str]) -> dict[tuple[int, int], float]:
+    """Best similarity of each item to any passage of about its length, by trying all of them."""
+
+    def shingles(words):
+        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+    sets = {i: shingles(text.lower().split()) for i, text in items.items()}
+    held = Counter(x for some in sets.values() for x in some)
+    best = {}
+    for doc, text in texts.items():
+        words = text.lower().split()
+        for item, own in sets.items():
+            n = len(items[item].split())
+            for start in range(len(words)):
+                for length in (n - 1, n, n + 1):
+                    other = shingles(words[start : start + length])
+                    shared, union = (sum(1 / held.get(x, 1) for x in some) for some in (own & other, own | other))
+                    if union and shared / union >= 0.75:
+                        best[doc, item] = max(best.get((doc, item), 0), shared / union)
+    return best
+
+
+def test_leaks_match_a_search_of_every_place(spark):
+    """Made-up items: a third share a long opening, a few are short, some repeat each other."""
+    opening = _prose(20, 14)
+    items = {i: " ".join((opening if i % 3 == 0 else []) + _prose(100 + i, 5 + 3 * i)) for i in range(36)}
+    items |= {40: "three short words", 41: items[5], 42: " ".join(opening)}
+    texts = {}
+    for i, text in items.items():
+        words = text.split()
+        if i % 2:
+            words[len(words) // 2] = "edited"
+        texts[i] = " ".join([*_prose(200 + i, 7 * (i % 5)), *words, *_prose(300 + i, 9)])
+    made = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in benchmark_leaks(made, bench).collect()}
+    assert found == pytest.approx(_leaks_of_every_place(texts, items))
+
+
+def test_items_with_a_shared_opening_are_told_apart():
+    """A document is compared with the items whose own words it holds, however many share its opening."""
+    opening = _prose(30, 10)
+    index = BenchmarkIndex([(i, " ".join(opening + _prose(400 + i, 20))) for i in range(300)])
+    compared = []
+    similarity = index.similarity
+    index.similarity = lambda number, passage: compared.append(number) or similarity(number, passage)
+    text = " ".join(opening + _prose(407, 20))
+    found = index.search(Words.of(pa.array([text, " ".join(opening + _prose(1, 20))])))
+    assert [(doc, item) for doc, item, score, _, _ in found if score >= 0.75] == [(0, 7)]
+    assert len(set(compared)) < 10  # a few fingerprints of 300 are close by chance
+
+
 def test_licenses_are_aligned(spark, docs, empty):
     assert patience([1, 2, 3, 9, 4], [1, 2, 7, 3, 4]) == [(0, 0), (1, 1), (2, 3), (4, 4)]
     text = "Intro here. Released under the MIT License. More. (licensed under the apache license, version 2.0)"

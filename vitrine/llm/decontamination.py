@@ -10,6 +10,11 @@ An edited word changes every window that contains it, by five or six bits. The
 windows are therefore sized to fit beside an edit: at most 0.45 times the
 item's length (half for short items), so that an item with an edited word still
 has windows without it.
+
+Items often share an instruction or a form. Such a phrase says nothing about
+which item a document holds, and its shingles weigh next to nothing. An item is
+therefore found by the windows over its own words, sized by the number of those;
+only an item without words of its own is found by shared ones.
 """
 
 from __future__ import annotations
@@ -29,6 +34,8 @@ SHINGLE_WORDS = 5
 #: Window sizes in words; an item uses one of them.
 SIZES = (8, 11, 16, 23, 32, 45, 64, 90, 128)
 RADIUS = 3
+#: A shingle that more items have is a shared phrase.
+SHARED_BY = 8
 #: Items that go to the tasks at once; more items take more passes.
 ITEMS_PER_PASS = 10_000
 
@@ -69,15 +76,31 @@ def _shingle_hashes(hashes: np.ndarray) -> np.ndarray:
     return window_hashes(hashes, min(SHINGLE_WORDS, len(hashes)))
 
 
+def own_windows(own: np.ndarray) -> tuple[int, np.ndarray]:
+    """Window size of an item and the first words of the windows that find it.
+    ``own`` flags the item's shingles that are no shared phrase.
+
+    Half of a window's shingles are the item's own, or as many as its best
+    window has, so that texts which only share the phrase around it stay away.
+    """
+    width = SHINGLE_WORDS - 1
+    n_words = len(own) + width
+    size = min(window_size(int(own.sum()) + width if own.any() else n_words), n_words)
+    before = np.concatenate([[0], np.cumsum(own)])
+    within = size - width
+    held = before[within:] - before[:-within]
+    return size, np.flatnonzero(held >= min((within + 1) // 2, held.max()))
+
+
 class _Windows:
     """The fingerprints of all items that use one window size, by block."""
 
-    def __init__(self, size: int, items: list[tuple[int, np.ndarray]]):
-        self.size, self.stride = size, max(1, size // 8)
-        prints = [fingerprints(words, size) for _, words in items]
-        self.prints = np.concatenate(prints)
-        self.item = np.repeat([number for number, _ in items], [len(x) for x in prints])
-        self.place = np.concatenate([np.arange(len(x)) for x in prints])
+    def __init__(self, size: int, items: list[tuple[int, np.ndarray, np.ndarray]]):
+        """``items``: number, words and first words of its windows."""
+        self.size = size
+        self.prints = np.concatenate([fingerprints(words, size)[at] for _, words, at in items])
+        self.item = np.repeat([number for number, _, _ in items], [len(at) for _, _, at in items])
+        self.place = np.concatenate([at for _, _, at in items])
         blocks = self.prints.view(np.uint16).reshape(-1, 4)
         self.order = [np.argsort(blocks[:, k], kind="stable") for k in range(4)]
         self.first = [np.searchsorted(blocks[self.order[k], k], np.arange((1 << 16) + 1)) for k in range(4)]
@@ -105,16 +128,22 @@ class BenchmarkIndex:
         hashes = mix(words.hashes(lower=True))
         self.ids = [item_id for item_id, _ in items]
         self.words = [hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-        by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
-        for number, own in enumerate(self.words):
-            if len(own):
-                by_size.setdefault(window_size(len(own)), []).append((number, own))
-        self.windows = [_Windows(size, some) for size, some in sorted(by_size.items())]
-        shingles = [np.unique(_shingle_hashes(own)) if len(own) else own for own in self.words]
+        every = [_shingle_hashes(own) if len(own) else own for own in self.words]
+        shingles = [np.unique(some) for some in every]
         #: A shingle that several items share says less about each of them.
         held, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingles]), return_counts=True)
         self.weights = dict(zip(held.tolist(), (1 / times).tolist(), strict=True))
         self.shingles = [set(x.tolist()) for x in shingles]
+        by_size: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
+        for number, own in enumerate(self.words):
+            if len(own) >= SHINGLE_WORDS:
+                size, at = own_windows(times[np.searchsorted(held, every[number])] <= SHARED_BY)
+            elif len(own):
+                size, at = len(own), np.zeros(1, np.int64)
+            else:
+                continue
+            by_size.setdefault(size, []).append((number, own, at))
+        self.windows = [_Windows(size, some) for size, some in sorted(by_size.items())]
 
     def similarity(self, number: int, passage: np.ndarray) -> float:
         """Weighted Jaccard similarity of an item and a passage."""
@@ -131,7 +160,6 @@ class BenchmarkIndex:
         starts: set[tuple[int, int, int]] = set()
         for windows in self.windows:
             at = words.windows(windows.size)
-            at = at[at % windows.stride == 0]
             place, window = windows.near(fingerprints(hashes, windows.size)[at])
             place = at[place]
             found = (text_of[place], windows.item[window], place - windows.place[window])
@@ -165,7 +193,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, item_id long, similarity double, start_word long, n_words long"
     found = spark.createDataFrame([], schema)
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").toLocalIterator()
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
+    items = items.orderBy("item_id", "text").toLocalIterator()
     while some := [tuple(row) for row in islice(items, ITEMS_PER_PASS)]:
         index = spark.sparkContext.broadcast(BenchmarkIndex(some))
 
