@@ -77,6 +77,7 @@ DASHBOARD = [
     "monthly_scorecard",
     "category_sales_trend",
     "delivery_by_distance",
+    "open_orders_by_day",
 ]
 for _name in DASHBOARD:
     CASES[_name] = (getattr(jobs, _name), getattr(dashboard_sql, _name.upper() + "_SQL"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import schemas
-from vitrine.operators import quality, rollups
+from vitrine.operators import drift, quality, rollups
 from vitrine.plans import dashboard, gold, incremental, insights, late_risk, logistics, refresh, silver
 from vitrine.session import warehouse_root
 from vitrine.sources.layers import LayerStore
@@ -540,6 +540,11 @@ def dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.dim_calendar(_sources(spark, source_dir).order_headers)
 
 
+def open_orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders waiting for approval, handover or delivery at each day's end."""
+    return dashboard.open_orders_by_day(_sources(spark, source_dir).order_headers)
+
+
 def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """GMV, revenue, orders and average ticket per purchase weekday."""
     src = _sources(spark, source_dir)
@@ -619,6 +624,14 @@ def bronze_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quality_checks(src.order_headers, src.order_reviews, src.products)
 
 
+def load_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drift of prices, payments and scores between each purchase month and all
+    earlier ones, from the summaries stored as ``silver_load_summaries``."""
+    src = _sources(spark, source_dir)
+    summaries = drift.load_summaries(src.order_headers, {name: src.get(name) for name in drift.WATCHED})
+    return drift.load_drift(_publish(spark, source_dir, summaries, "silver", "load_summaries"))
+
+
 # ------------------------------------------------------------ layered jobs
 
 

@@ -515,6 +515,40 @@ def dim_calendar(orders: DataFrame, ts: str = "order_purchase_timestamp") -> Dat
     )
 
 
+def open_orders_by_day(orders: DataFrame) -> DataFrame:
+    """Orders open at the end of each calendar day, by what they wait for, and
+    those past their estimated delivery. Left out are cancelled and unavailable
+    orders and delivered ones without a delivery date.
+
+    An order adds one to a count on the day it enters a stage and takes it away on
+    the day it leaves. These changes are summed by day and then along the calendar,
+    so the work doesn't depend on how long orders stay open."""
+    status = F.coalesce(normalize_status("order_status"), F.lit(""))
+    ended = ~status.isin("canceled", "unavailable") & ((status != "delivered") | F.col("order_delivered_customer_date").isNotNull())
+    bought = F.to_date("order_purchase_timestamp")
+    approved, sent, delivered, due = (
+        F.coalesce(F.to_date(c), F.lit("9999-12-31").cast("date"))
+        for c in ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date")
+    )
+    stays = {
+        "open_orders": (bought, delivered),
+        "waiting_approval": (bought, F.least(approved, sent, delivered)),
+        "waiting_handover": (F.greatest(bought, approved), F.least(sent, delivered)),
+        "waiting_delivery": (F.greatest(bought, sent), delivered),
+        "overdue_orders": (F.greatest(bought, due), delivered),
+    }
+    steps = [
+        F.when(start < end, F.struct(F.lit(name).alias("name"), day.alias("date_day"), F.lit(step).alias("step")))
+        for name, (start, end) in stays.items()
+        for day, step in ((start, 1), (end, -1))
+    ]
+    changes = orders.where(ended & bought.isNotNull()).select(F.inline(F.array_compact(F.array(*steps))))
+    changes = changes.groupBy("date_day").agg(*[F.sum(F.when(F.col("name") == name, F.col("step"))).alias(name) for name in stays])
+    until = Window.orderBy("date_day")  # one row per calendar day
+    days = dim_calendar(orders).select("date_day").join(changes, "date_day", "left")
+    return days.select("date_day", *[F.coalesce(F.sum(name).over(until), F.lit(0)).alias(name) for name in stays])
+
+
 def attach_calendar(df: DataFrame, calendar: DataFrame, by: str = "order_date") -> DataFrame:
     """Relate a mart to the calendar. ``by='order_date'`` uses the purchase
     day (``order_purchase_timestamp``); ``by='date_reference'`` the first day

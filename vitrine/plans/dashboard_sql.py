@@ -196,6 +196,27 @@ SELECT date_day, CAST(year(date_day) AS INTEGER) AS year,
        isodow(date_day) >= 6 AS is_weekend
 FROM calendar"""
 
+OPEN_ORDERS_BY_DAY_SQL = with_ctes(DIM_CALENDAR) + """,
+live AS (
+  SELECT * FROM order_headers
+  WHERE coalesce(lower(trim(order_status)), '') NOT IN ('canceled', 'unavailable')
+    AND (coalesce(lower(trim(order_status)), '') <> 'delivered' OR order_delivered_customer_date IS NOT NULL)
+),
+waiting AS (
+  SELECT date_day, order_id, order_estimated_delivery_date < date_day + INTERVAL 1 DAY AS overdue,
+         CASE WHEN order_delivered_carrier_date < date_day + INTERVAL 1 DAY THEN 'delivery'
+              WHEN order_approved_at < date_day + INTERVAL 1 DAY THEN 'handover'
+              ELSE 'approval' END AS stage
+  FROM calendar JOIN live ON order_purchase_timestamp < date_day + INTERVAL 1 DAY
+    AND (order_delivered_customer_date IS NULL OR order_delivered_customer_date >= date_day + INTERVAL 1 DAY)
+)
+SELECT date_day, count(order_id) AS open_orders,
+       count(order_id) FILTER (stage = 'approval') AS waiting_approval,
+       count(order_id) FILTER (stage = 'handover') AS waiting_handover,
+       count(order_id) FILTER (stage = 'delivery') AS waiting_delivery,
+       count(order_id) FILTER (overdue) AS overdue_orders
+FROM calendar LEFT JOIN waiting USING (date_day) GROUP BY date_day"""
+
 DAILY_SALES_CALENDAR_SQL = with_ctes(DIM_CALENDAR) + """,
 qualifying AS (
   SELECT order_id, CAST(order_purchase_timestamp AS DATE) AS date_day FROM order_headers

@@ -2,13 +2,11 @@
 merges of review rollups, and month-partition refresh of the seller
 scorecard.
 
-The ingestion commits each day to a log together with its watermark. The
-other two make a replayed batch harmless by their layout: the stored table is
-partitioned by the batch's own key (review day, purchase month) and a batch is
-written with *dynamic partition overwrite*, which replaces exactly the
-partitions present in the batch and leaves every other partition's files
-untouched. Writing a batch twice therefore gives the same table as writing it
-once.
+The ingestion commits each day to a log together with its watermark. Review
+rollups are merged by order and day, so a repeated day replaces itself. The
+scorecard is partitioned by purchase month and refreshed with *dynamic partition
+overwrite*, which replaces exactly the months written and leaves every other
+month's files untouched.
 """
 
 from __future__ import annotations
@@ -20,8 +18,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from vitrine.functions.classify import ratio
 from vitrine.operators.rollups import rollup_reviews
 from vitrine.plans import gold, silver
+from vitrine.sources.keyed import KeyedTable
 from vitrine.sources.layers import LayerStore
 
 
@@ -116,29 +116,21 @@ class ReviewRollup:
     """Per-order review rollup (mean and minimum score, review rows) kept up
     to date as review batches arrive, in any order and possibly twice.
 
-    Each merged batch (all review rows of one or more creation days; rows
-    without a date form their own batch) is reduced to one partial row per
-    day and order (score sum, score count, minimum, rows) and stored under
-    its day partitions, replacing them. The rollup is the aggregation of all
-    stored partials by order id, so it always equals a full recomputation,
-    and merging a batch again changes nothing.
+    A batch holds all review rows of one or more creation days; rows without a
+    date form a day of their own. It is reduced to one row per order and day
+    (score sum, score count, minimum, rows), which is merged under that key, so
+    a day merged again replaces itself. A day's merge writes only that day's
+    orders. An order that a repeated day no longer holds keeps its earlier row.
     """
 
-    def __init__(self, store: LayerStore, name: str = "order_review_rollup"):
-        self.store = store
-        self.spark = store.spark
-        self.name = name
-
-    @property
-    def partials_path(self) -> str:
-        return self.store.path("silver", f"{self.name}_partials")
+    def __init__(self, store: LayerStore, name: str = "order_review_rollup", compact_after: int = 32):
+        self.days = KeyedTable(store, "silver", f"{name}_days", ["order_id", "review_day"], compact_after=compact_after)
 
-    def merge(self, batch: DataFrame, refresh: bool = True) -> None:
+    def merge(self, batch: DataFrame) -> None:
         """Merge one batch of raw review rows (the complete rows of its days)."""
-        partial = (
+        self.days.merge(
             batch.where(F.col("order_id").isNotNull())
-            .withColumn("review_day", F.to_date("review_creation_date"))
-            .groupBy("review_day", "order_id")
+            .groupBy("order_id", F.to_date("review_creation_date").alias("review_day"))
             .agg(
                 F.sum(F.col("review_score").cast("long")).alias("score_sum"),
                 F.count("review_score").alias("score_rows"),
@@ -146,25 +138,14 @@ class ReviewRollup:
                 F.count(F.lit(1)).alias("review_rows"),
             )
         )
-        _overwrite_partitions(partial, self.partials_path, "review_day")
-        if refresh:
-            self.refresh()
-
-    def refresh(self) -> int:
-        """Rewrite the stored rollup from all partials (upsert by order id)."""
-        return self.store.write(self.compute(), "silver", self.name)
-
-    def compute(self) -> DataFrame:
-        partials = self.spark.read.parquet(self.partials_path)
-        return partials.groupBy("order_id").agg(
-            (F.sum("score_sum") / F.sum("score_rows")).alias("avg_review_score"),
+
+    def read(self) -> DataFrame:
+        return self.days.read().groupBy("order_id").agg(
+            ratio(F.sum("score_sum"), F.sum("score_rows")).alias("avg_review_score"),
             F.min("score_min").cast("smallint").alias("min_review_score"),
             F.sum("review_rows").alias("review_rows"),
         )
 
-    def read(self) -> DataFrame:
-        return self.store.read("silver", self.name)
-
 
 # ------------------------------------------------ month partition refresh
 
