@@ -306,3 +306,27 @@ def test_calendar_relation_and_worst_ranking(spark):
     best = [r["seller_id"] for r in dashboard.seller_ranking(perf, 2).orderBy("rank").collect()]
     worst = [r["seller_id"] for r in dashboard.seller_ranking(perf, 2, worst=True).orderBy("rank").collect()]
     assert best == ["s1", "s2"] and worst == ["s2", "s1"]
+
+
+def test_reviews_keep_their_rows_with_missing_and_repeated_customers(spark):
+    states = (("c1", "sp"), ("c2", "rj"), ("c2", "mg"), (None, "ba"))
+    customers = table(spark, "customers", [{"customer_id": i, "customer_state": state} for i, state in states])
+    ids = (("o1", "c1"), ("o2", "c2"), ("o3", None), ("o4", "gone"), (None, "c1"))
+    orders = table(spark, "order_headers", [{"order_id": order, "customer_id": customer} for order, customer in ids])
+    reviewed = ("o1", "o2", "o3", "o4", None, "unknown")
+    reviews = table(spark, "order_reviews", [{"review_id": f"r{i}", "order_id": order} for i, order in enumerate(reviewed)])
+    items = table(spark, "order_items", [{"order_id": "unknown", "order_item_id": 1, "seller_id": "s", "price": money(5)}])
+    categories = silver.product_categories(table(spark, "products", []), table(spark, "category_translation", []))
+    mart = gold.mart_satisfaction(
+        silver.fact_reviews(reviews), silver.order_measures(orders), item_summary(items), silver.customer_keys(customers), categories
+    )
+    rows = mart.select("review_id", "customer_state", "main_seller_id", "total_price").collect()
+    assert sorted(map(tuple, rows), key=str) == [
+        ("r0", "SP", None, None),
+        ("r1", "MG", None, None),
+        ("r1", "RJ", None, None),
+        ("r2", None, None, None),
+        ("r3", None, None, None),
+        ("r4", None, None, None),
+        ("r5", None, "s", None),
+    ]

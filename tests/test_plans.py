@@ -111,6 +111,20 @@ def test_scans_prune_columns_and_push_filters(spark, data_root):
     assert "review_comment_message" not in sellers_plan
 
 
+def test_reviews_are_not_shuffled_to_find_a_customer(spark, data_root):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    try:
+        spark.conf.set(threshold, "-1")
+        mart = jobs._mart_satisfaction(SourceTables(spark, str(data_root / "sf0.001")))
+        plan = mart._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set(threshold, before)
+    by_customer = [node for node in plan.split("\n\n") if "Arguments: hashpartitioning(customer_id" in node]
+    assert len(by_customer) == 2  # the orders and the customers
+    assert not any("review_id" in node for node in by_customer)
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     src = SourceTables(spark, str(data_root / "odd"))
     base = silver.fact_reviews(src.order_reviews).drop("_silver_processed_at")
