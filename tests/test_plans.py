@@ -125,6 +125,20 @@ def test_reviews_are_not_shuffled_to_find_a_customer(spark, data_root):
     assert not any("review_id" in node for node in by_customer)
 
 
+def test_buyers_are_planned_once_for_all_scores(spark, data_root):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = _plan(jobs.customer_rfm(spark, str(data_root / "sf0.001")))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert plan.count("FileScan parquet") == 3
+    assert len([x for x in plan.splitlines() if "Exchange hashpartitioning(customer_unique_id" in x and "ReusedExchange" not in x]) == 1
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     src = SourceTables(spark, str(data_root / "odd"))
     base = silver.fact_reviews(src.order_reviews).drop("_silver_processed_at")

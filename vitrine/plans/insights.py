customer_rfm: find the buyers once and score them by bounds

Symptom: scoring buyers shuffles far more than it reads, because the table of buyers is joined and aggregated anew for each score and then shuffled again to fetch each one.
Evidence: with customer_rfm over 0.02 GB (150,000 orders) 103 MB of shuffle were written and 159 MB read; orders, items and customers were read as 932,889 rows, almost twice their size.
Fix: all three measures are counted in one pass, and the result is one row with the lowest value of each score, which buyers are compared with. The score counts and the result now share one plan of the buyers. Orders get their revenue before their person, so their ids are shuffled once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 349 -> 240 s, shuffle 1.01 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.16 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 151 -> 113 MB; at 6 GB of input CPU 727 -> 389 s, shuffle 5.62 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 0.98 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 342 -> 198 s, shuffle 0.95 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.16 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 151 -> 113 MB.

@@ -99,61 +99,76 @@ def payment_reconciliation(items: DataFrame, payments: DataFrame, orders: DataFr
     )
 
 
-def _quintile(people: DataFrame, value: str, score: str, step: int) -> DataFrame:
-    """Per distinct ``value``: 1 + floor(5 × people with a lower value ÷ people).
+def _quintile(people: DataFrame, values: Sequence[str], step: int) -> DataFrame:
+    """Per distinct value of each column named in ``values``: 1 + floor(5 × people
+    with a lower value ÷ people), as ``_column``, ``_value``, ``_score``.
 
     People are counted per value, and values per range of ``step``. Running
     sums go over the ranges and then inside each, so no window holds more than
-    the values of one range."""
-    counts = people.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_range", F.floor(F.col(value) / step))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    everyone = Window.partitionBy()
-    ranges = counts.groupBy("_range").agg(F.sum("_n").alias("_in_range"))
+    the values of one range. Every value has its range; the left join only
+    leaves out a NULL check that would keep Spark from counting once for both."""
+    counts = people.unpivot([], list(values), "_column", "_value").groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_range", F.floor(F.col("_value") / step))
+    everyone = Window.partitionBy("_column")
+    before = everyone.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy("_column", "_range").agg(F.sum("_n").alias("_in_range"))
     ranges = ranges.select(
+        "_column",
         "_range",
         F.coalesce(F.sum("_in_range").over(before), F.lit(0)).alias("_lower"),
         F.sum("_in_range").over(everyone).alias("_people"),
     )
-    inside = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_column", "_range").orderBy("_value").rowsBetween(Window.unboundedPreceding, -1)
     lower = F.col("_lower") + F.coalesce(F.sum("_n").over(inside), F.lit(0))
-    return counts.join(ranges, "_range").select(value, (1 + F.floor(5 * lower / F.col("_people"))).cast("int").alias(score))
+    score = (1 + F.floor(5 * lower / F.col("_people"))).cast("int")
+    return counts.join(ranges, ["_column", "_range"], "left").select("_column", "_value", score.alias("_score"))
 
 
 def customer_rfm(orders: DataFrame, items: DataFrame, keys: DataFrame) -> DataFrame:
     """Per buyer: latest purchase, orders and revenue, each with a score from 1
     to 5 by the share of buyers who do worse; equal values score alike.
-    ``orders`` are order measures."""
+    ``orders`` are order measures.
+
+    Scores rise with the values, so the lowest value of each score is all that
+    is needed to score a buyer: one row, whatever the number of buyers. The
+    latest purchase is the last aggregate because Spark then plans the buyers
+    alike for the scores and the result, and joins and shuffles them once."""
     bought = orders.where(F.col("order_status").isin(*SALES_STATUSES) & F.col("order_purchase_timestamp").isNotNull())
     people = keys.where(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id")
     revenue = items.groupBy("order_id").agg(F.sum("price").alias("_revenue"))
     people = (
         bought.select("order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("_day"))
-        .join(people, "customer_id")
         .join(revenue, "order_id", "left")
+        .join(people, "customer_id")
         .groupBy("customer_unique_id")
         .agg(
-            F.max("_day").alias("last_purchase"),
             F.count(F.lit(1)).alias("orders"),
             F.coalesce(F.sum("_revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+            F.max("_day").alias("last_purchase"),
         )
         .withColumn("_day", F.unix_date("last_purchase"))
     )
-    latest = people.agg(F.max("_day")).scalar()
-    return (
-        people.withColumn("recency_days", (latest - F.col("_day")).cast("int"))
-        .join(_quintile(people, "_day", "recency_score", 1000), "_day")
-        .join(_quintile(people, "orders", "frequency_score", 1000), "orders")
-        .join(_quintile(people, "revenue", "monetary_score", 1000), "revenue")
-        .select(
-            "customer_unique_id",
-            "last_purchase",
-            "recency_days",
-            "orders",
-            "revenue",
-            "recency_score",
-            "frequency_score",
-            "monetary_score",
-        )
+    values = ("_day", "orders", "revenue")
+    reached = {
+        f"{value}_{score}": F.min(F.when((F.col("_column") == value) & (F.col("_score") >= score), F.col("_value")))
+        for value in values
+        for score in range(2, 6)
+    }
+    latest = F.max(F.when(F.col("_column") == "_day", F.col("_value"))).alias("latest")
+    bounds = _quintile(people, values, 1000).agg(F.struct(latest, *(low.alias(name) for name, low in reached.items()))).scalar()
+
+    def score(value: str) -> Column:
+        return sum((F.when(F.col(value) >= F.col(f"_bounds.{value}_{n}"), 1).otherwise(0) for n in range(2, 6)), F.lit(1))
+
+    return people.withColumn("_bounds", bounds).select(
+        "customer_unique_id",
+        "last_purchase",
+        (F.col("_bounds.latest") - F.col("_day")).cast("int").alias("recency_days"),
+        "orders",
+        "revenue",
+        score("_day").alias("recency_score"),
+        score("orders").alias("frequency_score"),
+        score("revenue").alias("monetary_score"),
     )
 
 
