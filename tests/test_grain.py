@@ -330,3 +330,16 @@ def test_reviews_keep_their_rows_with_missing_and_repeated_customers(spark):
         ("r4", None, None, None),
         ("r5", None, "s", None),
     ]
+
+
+def test_item_summary_takes_seller_and_product_from_one_item(spark):
+    rows = [("a", 2, "s2", "p2"), ("a", 1, "s1", None), ("b", 1, None, "p3"), ("b", 3, "s3", "p3"), (None, 1, "s4", "p4"), ("c", None, "s5", "p5")]
+    names = ("order_id", "order_item_id", "seller_id", "product_id")
+    items = table(spark, "order_items", [dict(zip(names, row, strict=True)) for row in rows])
+    found = item_summary(items).select("order_id", "total_items", "main_seller_id", "main_product_id").collect()
+    assert sorted(map(tuple, found), key=str) == [
+        ("a", 2, "s1", None),
+        ("b", 2, None, "p3"),
+        ("c", 1, None, None),
+        (None, 1, "s4", "p4"),
+    ]

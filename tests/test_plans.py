@@ -105,6 +105,8 @@ def test_scans_prune_columns_and_push_filters(spark, data_root):
     assert geo and all("geolocation_lat" in s and "geolocation_city" not in s for s in geo)
     items = [s for s in scans if "order_items" in s]
     assert items and all("shipping_limit_date" not in s for s in items)
+    # It names the main item's seller only, so products are not shuffled.
+    assert "product_id" not in plan
     headers = [s for s in scans if "order_headers" in s]
     assert headers and all("order_approved_at" not in s for s in headers)
     sellers_plan = _plan(jobs._mart_seller_performance(src))
